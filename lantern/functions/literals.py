@@ -35,7 +35,7 @@ def literal_to_json(text: Column) -> Column:
         bare = F.regexp_replace(tok, r"\bNone\b", "null")
         bare = F.regexp_replace(bare, r"\bTrue\b", "true")
         bare = F.regexp_replace(bare, r"\bFalse\b", "false")
-        quoted = F.regexp_replace(tok, _HEX_ESCAPE, r"$1\\\\u00$2")
+        quoted = F.regexp_replace(tok, _HEX_ESCAPE, r"$1\\u00$2")
         return F.when(is_string, quoted).otherwise(bare)
 
     joined = F.array_join(F.transform(tokens, convert), "")

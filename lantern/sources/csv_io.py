@@ -2,9 +2,10 @@
 
 Spark's CSV writer trims white space and writes empty strings and nulls alike
 unless told otherwise. These options keep leading and trailing spaces, quote
-every value so embedded commas, quotes and newlines survive, and keep the
-empty string distinct from null (null is an unquoted empty field, the empty
-string is ``""``).
+values holding commas, quotes or newlines, and keep the empty string distinct
+from null: null is an unquoted empty field, the empty string is ``""``. The
+reader's null marker is a control character that never occurs in the data, so
+only an unquoted empty field reads back as null.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from lantern.sources.sinks import publish_table, read_published
 
 WRITE_OPTIONS = {
     "header": "true",
-    "quoteAll": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -30,7 +30,7 @@ READ_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": "\u0001",
     "emptyValue": "",
     "mode": "FAILFAST",
     "encoding": "UTF-8",
