@@ -1,23 +1,25 @@
 """Decode text holding Python list-of-dict literals into typed Spark arrays.
 
-The text is turned into JSON inside the JVM: a regular expression splits it
-into string literals and the runs between them, the bare words ``None``,
-``True`` and ``False`` are rewritten only in the runs between strings (so a
-name containing "None" is left alone), ``\\xNN`` escapes inside strings become
+The text is turned into JSON inside the JVM with regular expressions: the
+bare words ``None``, ``True`` and ``False`` are rewritten only outside string
+literals (so a name containing "None" is left alone), ``\\xNN`` escapes become
 ``\\u00NN``, and ``from_json`` parses the result with single quotes allowed.
 Text that is null, truncated or not a list decodes to null.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A single- or double-quoted Python string literal, or a run of other characters.
-_TOKEN = r"""'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+"""
+# A single- or double-quoted Python string literal (possessive, so long values
+# do not build deep regex backtracking stacks).
+_STRING = r"'(?:[^'\\]++|\\.)*+'" + "|" + r'"(?:[^"\\]++|\\.)*+"'
 # \xNN not preceded by an odd number of backslashes.
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
+# Python's bare words and their JSON spellings.
+_BARE_WORDS = (("None", "null"), ("True", "true"), ("False", "false"))
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -26,23 +28,34 @@ _JSON_OPTIONS = {
 }
 
 
+def _outside_strings(word: str) -> str:
+    """Regex for the next bare ``word``: ``\\G`` continues from the previous match and the
+    prefix group skips whole string literals, so a word inside a string never matches."""
+    head, tail = word[0], word[1:]
+    prefix = rf"""(?:[^'"{head}]++|{head}(?!{tail}\b)|{_STRING})*+"""
+    return rf"\G({prefix})\b{word}\b"
+
+
 def literal_to_json(text: Column) -> Column:
-    """JSON text equivalent to a Python literal, or null when it cannot be tokenised."""
-    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-
-    def convert(tok: Column) -> Column:
-        is_string = tok.startswith("'") | tok.startswith('"')
-        bare = F.regexp_replace(tok, r"\bNone\b", "null")
-        bare = F.regexp_replace(bare, r"\bTrue\b", "true")
-        bare = F.regexp_replace(bare, r"\bFalse\b", "false")
-        quoted = F.regexp_replace(tok, _HEX_ESCAPE, r"$1\\u00$2")
-        return F.when(is_string, quoted).otherwise(bare)
-
-    joined = F.array_join(F.transform(tokens, convert), "")
-    # Every character must belong to a token; a dangling quote means truncation.
-    complete = F.length(F.array_join(tokens, "")) == F.length(text)
+    """JSON text equivalent to a Python list literal; null when the text is not a list."""
+    out = text
+    for word, json_word in _BARE_WORDS:
+        out = F.when(F.instr(out, word) > 0, F.regexp_replace(out, _outside_strings(word), rf"$1{json_word}")).otherwise(out)
+    out = F.when(F.instr(out, "\\x") > 0, F.regexp_replace(out, _HEX_ESCAPE, r"$1\\u00$2")).otherwise(out)
     looks_like_list = F.trim(text).startswith("[") & F.trim(text).endswith("]")
-    return F.when(complete & looks_like_list, joined)
+    return F.when(looks_like_list, out)
+
+
+def with_columns_once(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Catalyst inlines a projected expression into every later filter and
+    projection that reads it, which would decode the same text several
+    times. Columns produced by a generator (``inline``) are opaque to that
+    rewrite, so the decode runs exactly once.
+    """
+    packed = F.inline(F.array(F.struct(*[e.alias(n) for n, e in exprs.items()])))
+    return df.select(*df.columns, packed)
 
 
 def decode_records(text: Column, element: T.StructType) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lantern.functions.literals import CAST_MEMBER, COUNTRY, CREW_MEMBER, GENRE, decode_records
+from lantern.functions.literals import CAST_MEMBER, COUNTRY, CREW_MEMBER, GENRE, decode_records, with_columns_once
 from lantern.functions.text import (
     BLANK,
     UNKNOWN,
@@ -82,27 +82,31 @@ def normalise_flat(films: DataFrame) -> DataFrame:
 
 
 def decode_metadata(metadata: DataFrame) -> DataFrame:
-    g = decode_records(F.col("genres"), GENRE)
-    c = decode_records(F.col("production_countries"), COUNTRY)
-    return metadata.select(
+    decoded = with_columns_once(
+        metadata.select("source_row", "genres", "production_countries"),
+        {"g": decode_records(F.col("genres"), GENRE), "c": decode_records(F.col("production_countries"), COUNTRY)},
+    )
+    return decoded.select(
         "source_row",
-        g.alias("genres"),
-        g.isNotNull().alias("genres_ok"),
-        c.alias("countries"),
-        c.isNotNull().alias("countries_ok"),
+        F.col("g").alias("genres"),
+        F.col("g").isNotNull().alias("genres_ok"),
+        F.col("c").alias("countries"),
+        F.col("c").isNotNull().alias("countries_ok"),
     )
 
 
 def decode_credits(credits: DataFrame) -> DataFrame:
-    cast = decode_records(F.col("cast"), CAST_MEMBER)
-    crew = decode_records(F.col("crew"), CREW_MEMBER)
-    return credits.select(
+    decoded = with_columns_once(
+        credits.select("source_row", "id", "cast", "crew"),
+        {"c": decode_records(F.col("cast"), CAST_MEMBER), "w": decode_records(F.col("crew"), CREW_MEMBER)},
+    )
+    return decoded.select(
         "source_row",
         "id",
-        cast.alias("cast"),
-        cast.isNotNull().alias("cast_ok"),
-        crew.alias("crew"),
-        crew.isNotNull().alias("crew_ok"),
+        F.col("c").alias("cast"),
+        F.col("c").isNotNull().alias("cast_ok"),
+        F.col("w").alias("crew"),
+        F.col("w").isNotNull().alias("crew_ok"),
     )
 
 
@@ -110,10 +114,15 @@ def _release_date(c: Column) -> Column:
     return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
+def with_countries(metadata: DataFrame) -> DataFrame:
+    """Metadata with its production countries decoded once, as ``_countries``."""
+    return with_columns_once(metadata, {"_countries": decode_records(F.col("production_countries"), COUNTRY)})
+
+
 def nested_filters(metadata: DataFrame) -> list[tuple[str, Column]]:
-    """The metadata filter steps, in order, before the credits join."""
+    """The metadata filter steps, in order, over :func:`with_countries` rows."""
     released = _release_date(F.col("release_date"))
-    countries = decode_records(F.col("production_countries"), COUNTRY)
+    countries = F.col("_countries")
     us_entries = F.size(F.filter(countries, lambda x: x["name"] == NESTED_COUNTRY))
     return [
         ("language", F.col("original_language") == NESTED_LANGUAGE),
@@ -131,10 +140,12 @@ def nested_filters(metadata: DataFrame) -> list[tuple[str, Column]]:
 
 def nested_joined(metadata: DataFrame, credits: DataFrame) -> DataFrame:
     """Qualifying metadata joined to every credits row of the same film id."""
+    meta = metadata.where(F.col("original_language") == NESTED_LANGUAGE)
+    meta = with_countries(meta)
     keep = None
-    for _, test in nested_filters(metadata):
+    for _, test in nested_filters(meta):
         keep = test if keep is None else keep & test
-    meta = metadata.where(keep).select(
+    meta = meta.where(keep).select(
         F.col("source_row").alias("meta_row"),
         F.col("id").try_cast("bigint").alias("film_id"),
         "title",
@@ -148,12 +159,13 @@ def nested_joined(metadata: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def flatten_nested(joined: DataFrame) -> DataFrame:
-    genres = decode_records(F.col("genres_text"), GENRE)
-    cast = decode_records(F.col("cast"), CAST_MEMBER)
-    crew = decode_records(F.col("crew"), CREW_MEMBER)
-    decoded = joined.select(
-        "meta_row", "credit_row", "title", "release_date",
-        genres.alias("g"), cast.alias("c"), crew.alias("w"),
+    decoded = with_columns_once(
+        joined.select("meta_row", "credit_row", "title", "release_date", "genres_text", "cast", "crew"),
+        {
+            "g": decode_records(F.col("genres_text"), GENRE),
+            "c": decode_records(F.col("cast"), CAST_MEMBER),
+            "w": decode_records(F.col("crew"), CREW_MEMBER),
+        },
     ).where(F.col("g").isNotNull() & F.col("c").isNotNull() & F.col("w").isNotNull())
     directors = F.transform(F.filter(F.col("w"), lambda x: x["job"] == "Director"), lambda x: x["name"])
 

@@ -23,6 +23,7 @@ from lantern.plans.catalog import (
     nested_filters,
     nested_joined,
     normalise_flat,
+    with_countries,
 )
 from lantern.sources.tables import Tables
 
@@ -43,7 +44,7 @@ def catalog_stage_counts(spark: SparkSession, root: str) -> DataFrame:
     flat_counts = flat.agg(*aggs).first()
     rows = [("flat", i, s, int(flat_counts[f"s{i}"])) for i, s in enumerate(steps)]
 
-    meta = t.film_metadata
+    meta = with_countries(t.film_metadata)
     steps, keep, aggs = ["all"], F.lit(True), [F.count(F.lit(1)).alias("s0")]
     for i, (name, test) in enumerate(nested_filters(meta), start=1):
         keep = keep & test
@@ -51,7 +52,7 @@ def catalog_stage_counts(spark: SparkSession, root: str) -> DataFrame:
         aggs.append(F.count(F.when(keep, 1)).alias(f"s{i}"))
     meta_counts = meta.agg(*aggs).first()
     rows += [("nested", i, s, int(meta_counts[f"s{i}"])) for i, s in enumerate(steps)]
-    joined = nested_joined(meta, t.film_credits)
+    joined = nested_joined(t.film_metadata, t.film_credits)
     n = len(steps)
     rows.append(("nested", n, "joined", joined.count()))
     rows.append(("nested", n + 1, "complete", flatten_nested(joined).count()))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lantern.functions.literals import CAST_MEMBER, decode_records
+from lantern.functions.literals import CAST_MEMBER, decode_records, with_columns_once
 from lantern.functions.text import BLANK, UNKNOWN
 from lantern.operators.components import connected_components, star_edges
 from lantern.plans.catalog import catalog_candidates
@@ -43,8 +43,9 @@ def patient_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 def actor_collaboration_components(spark: SparkSession, root: str) -> DataFrame:
     """Actors linked by appearing in the same credits row."""
     credits = Tables(spark, root).film_credits
-    cast = credits.select(
-        "source_row", F.col("id").alias("film_id"), decode_records(F.col("cast"), CAST_MEMBER).alias("c")
+    cast = with_columns_once(
+        credits.select("source_row", F.col("id").alias("film_id"), "cast"),
+        {"c": decode_records(F.col("cast"), CAST_MEMBER)},
     ).where(F.col("c").isNotNull())
     appearances = cast.select(
         "source_row", "film_id", F.explode(F.transform("c", lambda m: m["id"])).alias("actor_id")
