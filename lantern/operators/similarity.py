@@ -24,6 +24,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lantern.operators.joins import broadcast_if_small
+from lantern.operators.positions import add_row_index
+
 RARE_LIMIT = 200
 MAX_COMMON_TOKENS = 12
 
@@ -50,9 +53,13 @@ def top_k_cosine(
     ``items`` holds one row per item: a unique ``name`` and an array of
     ``tokens`` (duplicates are ignored).
     """
-    base = items.select(F.col(name).alias("item"), F.array_distinct(F.col(tokens)).alias("toks")).withColumn(
-        "n", F.size("toks")
-    ).where(F.col("n") > 0).checkpoint()
+    named = items.select(F.col(name).alias("name"), F.array_distinct(F.col(tokens)).alias("toks")).where(
+        F.size("toks") > 0
+    )
+    # Dense integer ids in name order: cheap joins, and id order is name order for ties.
+    base = add_row_index(named, [F.col("name")], "item").withColumn("n", F.size("toks"))
+    names = base.select("item", "name")
+    base = base.select("item", "toks", "n")
     incidence = base.select("item", F.explode("toks").alias("tok"))
     df = incidence.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
     rare = df.where(F.col("df") <= rare_limit).select("tok")
@@ -69,7 +76,7 @@ def top_k_cosine(
 
     # Candidates through common tokens: the (subset, size) index.
     common_of = (
-        incidence.join(F.broadcast(common), "tok")
+        incidence.join(broadcast_if_small(common), "tok")
         .groupBy("item")
         .agg(F.array_sort(F.collect_list("tok")).alias("common"))
     )
@@ -79,10 +86,10 @@ def top_k_cosine(
             f"an item holds more than {MAX_COMMON_TOKENS} common tokens; raise rare_limit"
         )
     keyed = common_of.join(base.select("item", "n"), "item").select(
-        "item", "n", F.explode(non_empty_subsets(F.col("common"))).alias("subset")
-    ).withColumn("key", F.array_join("subset", "\u0001"))
+        "item", "n", F.explode(F.transform(non_empty_subsets(F.col("common")), lambda x: F.array_join(x, "\u0001"))).alias("key")
+    )
     w = F.row_number().over(Window.partitionBy("key", "n").orderBy("item"))
-    index = keyed.select("key", "n", "item").withColumn("r", w).where(F.col("r") <= k + 1).drop("r")
+    index = keyed.withColumn("r", w).where(F.col("r") <= k + 1).drop("r")
     seeds = keyed.select(F.col("item").alias("seed"), "key")
     via_common = seeds.join(index, "key").where(F.col("seed") != F.col("item")).select(
         "seed", F.col("item").alias("neighbor")
@@ -102,8 +109,14 @@ def top_k_cosine(
         .where(F.col("score") > 0)
     )
     rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.col("score").desc(), F.col("neighbor").asc()))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select(
-        "seed", F.col("rank").cast("int").alias("rank"), "neighbor", F.col("score").cast("double").alias("score")
+    top = scored.withColumn("rank", rank).where(F.col("rank") <= k)
+    seed_names = names.select(F.col("item").alias("seed"), F.col("name").alias("seed_name"))
+    neighbor_names = names.select(F.col("item").alias("neighbor"), F.col("name").alias("neighbor_name"))
+    return top.join(seed_names, "seed").join(neighbor_names, "neighbor").select(
+        F.col("seed_name").alias("seed"),
+        F.col("rank").cast("int").alias("rank"),
+        F.col("neighbor_name").alias("neighbor"),
+        F.col("score").cast("double").alias("score"),
     )
 
 
