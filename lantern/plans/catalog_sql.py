@@ -99,3 +99,20 @@ SELECT query, film_id,
   END AS genres
 FROM g
 """
+
+# Columns of the catalog sources; double columns also count NaN as missing.
+_SOURCE_COLUMNS = {
+    "flat_films": [('source_row', False), ('movie_title', False), ('director_name', False), ('actor_1_name', False), ('actor_2_name', False), ('actor_3_name', False), ('country', False), ('genres', False), ('title_year', True), ('duration', True), ('language', False), ('imdb_score', True), ('num_voted_users', False)],
+    "film_metadata": [('source_row', False), ('id', False), ('title', False), ('original_language', False), ('release_date', False), ('runtime', True), ('genres', False), ('production_countries', False), ('overview', False), ('vote_average', True)],
+    "film_credits": [('source_row', False), ('id', False), ('cast', False), ('crew', False)],
+    "film_pages": [('page_id', False), ('year', False), ('html', False)],
+    "film_lookups": [('query', False), ('hit_rank', False), ('film_id', False), ('fetched_at', False), ('body', False)],
+}
+
+NULL_COUNTS_PER_COLUMN = "\nUNION ALL\n".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name,
+  count(*) FILTER (WHERE "{c}" IS NULL{' OR isnan("' + c + '")' if is_double else ''}) AS nulls, count(*) AS rows
+FROM {t}"""
+    for t, columns in _SOURCE_COLUMNS.items()
+    for c, is_double in columns
+)

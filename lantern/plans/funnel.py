@@ -239,8 +239,11 @@ def _empty_like(spark: SparkSession, ddl: str) -> DataFrame:
     return spark.createDataFrame([], ddl)
 
 
-def primary_flags_from(claims: DataFrame, code_sets: DataFrame) -> DataFrame:
-    bounds = window_bounds(claims)
+_UNSET = object()
+
+
+def primary_flags_from(claims: DataFrame, code_sets: DataFrame, bounds=_UNSET) -> DataFrame:
+    bounds = window_bounds(claims) if bounds is _UNSET else bounds
     if bounds is None:
         return _empty_like(
             claims.sparkSession,
@@ -250,8 +253,8 @@ def primary_flags_from(claims: DataFrame, code_sets: DataFrame) -> DataFrame:
     return cohort_flags(events, ["patient_id", "person_id"], PRIMARY_FLAGS)
 
 
-def secondary_flags_from(claims: DataFrame, code_sets: DataFrame) -> DataFrame:
-    bounds = window_bounds(claims)
+def secondary_flags_from(claims: DataFrame, code_sets: DataFrame, bounds=_UNSET) -> DataFrame:
+    bounds = window_bounds(claims) if bounds is _UNSET else bounds
     if bounds is None:
         return _empty_like(
             claims.sparkSession,
@@ -464,6 +467,12 @@ class FunnelRun:
     def _keep(self, df: DataFrame, name: str) -> DataFrame:
         return replace_and_read(df, f"{self.out}/{name}") if self.persist else df
 
+    def bounds(self):
+        """The two-year window, resolved once per run."""
+        if not hasattr(self, "_bounds"):
+            self._bounds = window_bounds(self.t.claims)
+        return self._bounds
+
     def primary_sets(self) -> DataFrame:
         if not hasattr(self, "_ps"):
             self._ps = self._keep(primary_code_sets(self.t.code_master), "primary_code_sets")
@@ -477,12 +486,12 @@ class FunnelRun:
     def primary_flags(self) -> DataFrame:
         if not hasattr(self, "_pf"):
             self._pf = self._keep(
-                primary_flags_from(self.t.claims, self.primary_sets()), "primary_flags"
+                primary_flags_from(self.t.claims, self.primary_sets(), self.bounds()), "primary_flags"
             )
         return self._pf
 
     def secondary_flags(self) -> DataFrame:
-        return secondary_flags_from(self.t.claims, self.secondary_sets())
+        return secondary_flags_from(self.t.claims, self.secondary_sets(), self.bounds())
 
     def attribution(self) -> DataFrame:
         return attribute_plans(

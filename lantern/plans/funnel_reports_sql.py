@@ -176,3 +176,11 @@ FROM opt_in_sheet
 WHERE final_plan_name IS NULL
    OR upper(final_plan_name) NOT IN (SELECT upper(name) FROM cw WHERE name IS NOT NULL)
 """
+
+TOP_CODES_PER_FEED = """
+SELECT feed, rank::INT AS rank, code, lines_est FROM (
+  SELECT feed, code, count(*) AS lines_est,
+         row_number() OVER (PARTITION BY feed ORDER BY count(*) DESC, code) AS rank
+  FROM claims WHERE code IS NOT NULL GROUP BY feed, code
+) WHERE rank <= 20
+"""

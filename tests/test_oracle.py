@@ -42,6 +42,8 @@ CASES = [
     (funnel_reports.unmatched_opt_in_names, frs.UNMATCHED_OPT_IN_NAMES),
     (catalog_jobs.flat_catalog, cs.FLAT_CATALOG),
     (catalog_jobs.first_hit_genres, cs.FIRST_HIT_GENRES),
+    (catalog_reports.null_profile, cs.NULL_COUNTS_PER_COLUMN),
+    (funnel_reports.approx_top_codes, frs.TOP_CODES_PER_FEED),
     (catalog_reports.value_frequencies, cs.VALUE_FREQUENCIES),
     (catalog_reports.numeric_summary, cs.NUMERIC_SUMMARY),
     (catalog_reports.text_summary, cs.TEXT_SUMMARY),
