@@ -224,12 +224,12 @@ def first_hits(lookups: DataFrame) -> DataFrame:
 
 def release_rows(pages: DataFrame) -> DataFrame:
     """Body rows of release tables, with the page year."""
-    tables = extract_tables(pages.select("page_id", "html"))
-    has_headers = F.array_contains(F.map_keys("cells"), RELEASE_TABLE_HEADERS[0]) & F.array_contains(
-        F.map_keys("cells"), RELEASE_TABLE_HEADERS[1]
+    tables = extract_tables(pages.select("page_id", "html"), with_headers=True)
+    has_headers = F.array_contains("headers", RELEASE_TABLE_HEADERS[0]) & F.array_contains(
+        "headers", RELEASE_TABLE_HEADERS[1]
     )
     years = pages.select("page_id", "year")
-    return tables.where(has_headers).join(years, "page_id")
+    return tables.where(has_headers).drop("headers").join(years, "page_id")
 
 
 def normalise_pages(pages: DataFrame, lookups: DataFrame) -> DataFrame:

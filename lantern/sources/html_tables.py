@@ -17,7 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_RAW_SCHEMA = "page_id bigint, table_idx int, row_idx int, keys array<string>, vals array<string>"
+_RAW_SCHEMA = (
+    "page_id bigint, table_idx int, row_idx int, headers array<string>, keys array<string>, vals array<string>"
+)
 
 
 class _TableParser(HTMLParser):
@@ -134,7 +136,7 @@ def unique_headers(names: list[str | None]) -> list[str | None]:
 
 
 def page_table_rows(page_id: int, html: str | None):
-    """Yield (page_id, table_idx, row_idx, keys, vals) for one page."""
+    """Yield (page_id, table_idx, row_idx, headers, keys, vals) for one page."""
     if not html:
         return
     parser = _TableParser()
@@ -145,24 +147,30 @@ def page_table_rows(page_id: int, html: str | None):
         if len(grid) < 2:
             continue
         headers = unique_headers(grid[0])
+        named = [h for h in headers if h is not None]
         for r_idx, cells in enumerate(grid[1:]):
             keys, vals = [], []
             for h, v in zip(headers, cells):
                 if h is not None:
                     keys.append(h)
                     vals.append(v)
-            yield page_id, t_idx, r_idx, keys, vals
+            yield page_id, t_idx, r_idx, named, keys, vals
 
 
 def _extract_batches(batches):
     for pdf in batches:
         out = [row for pid, html in zip(pdf["page_id"], pdf["html"]) for row in page_table_rows(int(pid), html)]
-        yield pd.DataFrame(out, columns=["page_id", "table_idx", "row_idx", "keys", "vals"])
+        yield pd.DataFrame(out, columns=["page_id", "table_idx", "row_idx", "headers", "keys", "vals"])
 
 
-def extract_tables(pages: DataFrame) -> DataFrame:
-    """``(page_id, table_idx, row_idx, cells map<string,string>)`` for every body row of every table."""
+def extract_tables(pages: DataFrame, with_headers: bool = False) -> DataFrame:
+    """``(page_id, table_idx, row_idx, cells map<string,string>)`` for every body row of every table.
+
+    With ``with_headers`` a ``headers`` column lists the table's header names,
+    so tables can be chosen by header even for rows shorter than the header.
+    """
     # Ship this module's parsing code with the task, so executors need no install.
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
     raw = pages.select("page_id", "html").mapInPandas(_extract_batches, _RAW_SCHEMA)
-    return raw.select("page_id", "table_idx", "row_idx", F.map_from_arrays("keys", "vals").alias("cells"))
+    extra = ["headers"] if with_headers else []
+    return raw.select("page_id", "table_idx", "row_idx", F.map_from_arrays("keys", "vals").alias("cells"), *extra)

@@ -99,11 +99,26 @@ def test_html_tables_spans_and_entities(spark):
     html = (
         "<table><tr><th colspan='2'>Opening</th><th>Title</th><th>Cast and crew</th></tr>"
         "<tr><td rowspan='2'>JAN</td><td>2</td><td>Tom &amp; Jerry</td><td> A (director); B </td></tr>"
-        "<tr><td>9</td><td colspan='2'>TBA</td></tr></table>"
+        "<tr><td>9</td><td colspan='2'>TBA</td></tr>"
+        "<tr><td>FEB</td><td>1</td><td>Short row</td></tr></table>"
         "<table><tr><th>Only</th></tr></table>"
     )
     pages = spark.createDataFrame([(1, html), (2, "<p>no table</p>")], "page_id bigint, html string")
     rows = sorted(extract_tables(pages).collect(), key=lambda r: (r.table_idx, r.row_idx))
-    assert len(rows) == 2
+    assert len(rows) == 3
+    assert rows[2].cells == {"Opening": "FEB", "Opening.1": "1", "Title": "Short row"}
     assert rows[0].cells == {"Opening": "JAN", "Opening.1": "2", "Title": "Tom & Jerry", "Cast and crew": "A (director); B"}
     assert rows[1].cells == {"Opening": "JAN", "Opening.1": "9", "Title": "TBA", "Cast and crew": "TBA"}
+
+
+def test_release_rows_keep_short_rows(spark):
+    # Page markup is made up for the test.
+    from lantern.plans.catalog import release_rows
+
+    html = (
+        "<table><tr><th>Title</th><th>Cast and crew</th></tr>"
+        "<tr><td>Long</td><td>A (director); B</td></tr><tr><td>Short</td></tr></table>"
+    )
+    pages = spark.createDataFrame([(1, 2019, html)], "page_id bigint, year int, html string")
+    titles = sorted(r.cells["Title"] for r in release_rows(pages).collect())
+    assert titles == ["Long", "Short"]
