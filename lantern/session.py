@@ -62,11 +62,20 @@ def current_checkpoint_dir(spark: SparkSession) -> str | None:
     return spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
 
 
+# Bumped whenever the on-disk layout of persisted tables or streaming state
+# changes, so new code never resumes from state written in an older layout.
+STORAGE_LAYOUT = "layout-2"
+# Optional session setting that separates independent runs over the same input
+# (for instance timing runs); monthly production runs share the default.
+NAMESPACE_CONF = "spark.lantern.namespace"
+
+
 def storage_root(spark: SparkSession, source_root: str | None = None) -> str:
     """Shared folder for persisted tables and streaming checkpoints.
 
     When ``source_root`` is given, the result is a sub-folder keyed by it, so
-    jobs over different input folders never share output tables.
+    jobs over different input folders never share output tables; streaming
+    jobs over the same folder resume from their checkpoints.
     """
     base = current_checkpoint_dir(spark)
     if not base:
@@ -74,7 +83,8 @@ def storage_root(spark: SparkSession, source_root: str | None = None) -> str:
             "spark.checkpoint.dir is not set; name a shared folder for job output "
             "(SparkContext.setCheckpointDir or the spark.checkpoint.dir setting)"
         )
-    base = base.rstrip("/") + "/lantern"
+    namespace = spark.conf.get(NAMESPACE_CONF, "default")
+    base = f"{base.rstrip('/')}/lantern/{STORAGE_LAYOUT}/{namespace}"
     if source_root is None:
         return base
     key = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]

@@ -16,7 +16,8 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path``, and the path as a Hadoop path."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
@@ -24,7 +25,7 @@ def _fs(spark: SparkSession, path: str):
 
 def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     """Committed version folders of a table, oldest first."""
-    fs, jpath = _fs(spark, table_dir)
+    fs, jpath = hadoop_fs(spark, table_dir)
     if not fs.exists(jpath):
         return []
     jvm = spark.sparkContext._jvm

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from lantern.operators.joins import broadcast_if_small
 from lantern.plans.funnel import primary_code_sets
 from lantern.session import storage_root
-from lantern.sources.sinks import committed_versions, publish_table, read_published
+from lantern.streaming.changelog import append_changes, current_rows
 from lantern.sources.tables import SCHEMAS, Tables
 
 CLAIM_FILES = "claims*.parquet"
@@ -98,22 +98,6 @@ def claims_ingest(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select(*[f.name for f in CLEAN_SCHEMA.fields])
 
 
-# ---------------------------------------------------------------- upsert helper
-
-
-def _upsert(table_dir: str, changed: DataFrame, keys: list[str]) -> None:
-    """New version of a keyed table: unchanged rows of the current version plus ``changed``."""
-    spark = changed.sparkSession
-    if committed_versions(spark, table_dir):
-        current = read_published(spark, table_dir)
-        cond = [current[k].eqNullSafe(changed[k]) for k in keys]
-        kept = current.join(changed.select(*keys), cond, "left_anti")
-        merged = kept.unionByName(changed)
-    else:
-        merged = changed
-    publish_table(merged, table_dir)
-
-
 # ---------------------------------------------------------------- monthly volume
 
 
@@ -122,7 +106,7 @@ def streaming_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
 
     Three branches of the same stream (all rows; first row per claim; first
     row per patient) are tagged and counted in one streaming aggregation.
-    Each micro-batch upserts the changed (month, feed) rows.
+    Each micro-batch appends the changed (month, feed) rows to the changelog.
     """
     _use_rocksdb(spark)
     out = storage_root(spark, root)
@@ -138,17 +122,10 @@ def streaming_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     )
     table = f"{out}/monthly_counts"
     _run(
-        counts.writeStream.outputMode("update").foreachBatch(lambda df, _: _upsert(table, df, keys)),
+        counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: append_changes(table, df, bid)),
         f"{out}/_ck/monthly_counts",
     )
-    return _read_or_empty(spark, table, "service_month date, feed string, lines bigint, claims bigint, patients bigint")
-
-
-def _read_or_empty(spark: SparkSession, table: str, ddl: str) -> DataFrame:
-    if committed_versions(spark, table):
-        names = [c.strip().split(" ")[0] for c in ddl.split(",")]
-        return read_published(spark, table).select(*names)
-    return spark.createDataFrame([], ddl)
+    return current_rows(spark, table, keys, "service_month date, feed string, lines bigint, claims bigint, patients bigint")
 
 
 # ---------------------------------------------------------------- cohort flags
@@ -159,7 +136,8 @@ def streaming_cohort_flags(spark: SparkSession, root: str) -> DataFrame:
 
     The code sets are a small static table joined to the stream by broadcast.
     A streaming aggregation holds one state row per key; each micro-batch
-    upserts the changed keys, so replaying a batch rewrites the same values.
+    appends the changed keys' new values to the output changelog, so
+    replaying a batch writes the same values again.
     """
     _use_rocksdb(spark)
     out = storage_root(spark, root)
@@ -173,11 +151,11 @@ def streaming_cohort_flags(spark: SparkSession, root: str) -> DataFrame:
     )
     table = f"{out}/streaming_cohort_flags"
     _run(
-        flags.writeStream.outputMode("update").foreachBatch(lambda df, _: _upsert(table, df, keys)),
+        flags.writeStream.outputMode("update").foreachBatch(lambda df, bid: append_changes(table, df, bid)),
         f"{out}/_ck/streaming_cohort_flags",
     )
-    return _read_or_empty(
-        spark, table,
+    return current_rows(
+        spark, table, keys,
         "patient_id string, person_id string, cohort string, events bigint, first_date date, last_date date",
     )
 
@@ -207,7 +185,7 @@ def metadata_upsert(spark: SparkSession, root: str) -> DataFrame:
     ).select(*[F.col(f"row.{c}").alias(c) for c in METADATA_COLUMNS], "versions")
     table = f"{out}/film_metadata_latest"
     _run(
-        latest.writeStream.outputMode("update").foreachBatch(lambda df, _: _upsert(table, df, ["id"])),
+        latest.writeStream.outputMode("update").foreachBatch(lambda df, bid: append_changes(table, df, bid)),
         f"{out}/_ck/film_metadata_latest",
     )
     ddl = (
@@ -215,4 +193,4 @@ def metadata_upsert(spark: SparkSession, root: str) -> DataFrame:
         "runtime double, genres string, production_countries string, overview string, vote_average double, "
         "versions bigint"
     )
-    return _read_or_empty(spark, table, ddl)
+    return current_rows(spark, table, ["id"], ddl)
