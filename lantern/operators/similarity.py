@@ -90,8 +90,38 @@ def top_k_cosine(
     )
     w = F.row_number().over(Window.partitionBy("key", "n").orderBy("item"))
     index = keyed.withColumn("r", w).where(F.col("r") <= k + 1).drop("r")
-    seeds = keyed.select(F.col("item").alias("seed"), "key")
-    via_common = seeds.join(index, "key").where(F.col("seed") != F.col("item")).select(
+    sizes = keyed.groupBy("key", "n").agg(F.count(F.lit(1)).alias("members"))
+
+    # Prune keys that cannot reach a seed's top k. For one subset S of the
+    # seed's common tokens, keys (S, s) of different sizes s hold disjoint
+    # items, each scoring at least bound = |S| / sqrt(|A| s). Walking them by
+    # bound, the first point where k other items are covered proves a floor
+    # on the seed's k-th best score; keys below the best floor are skipped.
+    seeds = keyed.select(
+        F.col("item").alias("seed"), F.col("n").alias("seed_n"), "key", F.size(F.split("key", "\u0001")).alias("shared")
+    )
+    reach = seeds.join(sizes, "key").select(
+        "seed",
+        "key",
+        "n",
+        (F.col("shared") / F.sqrt(F.col("seed_n") * F.col("n"))).alias("bound"),
+        (F.col("members") - F.when(F.col("n") == F.col("seed_n"), 1).otherwise(0)).alias("others"),
+    )
+    by_bound = Window.partitionBy("seed", "key").orderBy(F.col("bound").desc()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    floors = (
+        reach.withColumn("covered", F.sum("others").over(by_bound))
+        .where(F.col("covered") >= k)
+        .groupBy("seed")
+        .agg(F.max("bound").alias("floor"))
+    )
+    useful = (
+        reach.join(floors, "seed", "left")
+        .where(F.col("floor").isNull() | (F.col("bound") >= F.col("floor") - F.lit(1e-12)))
+        .select("seed", "key", "n")
+    )
+    via_common = useful.join(index, ["key", "n"]).where(F.col("seed") != F.col("item")).select(
         "seed", F.col("item").alias("neighbor")
     )
 
