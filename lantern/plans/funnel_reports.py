@@ -72,19 +72,22 @@ def approx_cohort_patients(spark: SparkSession, root: str) -> DataFrame:
 def rolling_cohort_counts(spark: SparkSession, root: str) -> DataFrame:
     """Flagged patients per cohort as each month-end run would have seen them.
 
-    Each distinct (patient, cohort, service date) is expanded to the month ends
-    whose 730-day window covers it, at most 25 of them, so the work is linear
-    in the events; no anchor is compared with every event.
+    Each (patient, cohort, month) keeps its latest event date, which is
+    expanded to the month ends whose 730-day window covers it (at most 25), so
+    the work is linear in the events; no anchor is compared with every event.
     """
     t = Tables(spark, root)
     span = t.claims.agg(F.min("service_date"), F.max("service_date")).first()
     if span[0] is None:
         return spark.createDataFrame([], "anchor date, cohort string, patients bigint")
     lo, hi = span
+    # Month ends lie on or after every date of their month, so within a month
+    # only the latest event date decides which windows a patient reaches.
     events = (
         cohort_events(t.claims, primary_code_sets(t.code_master), None, PRIMARY_FLAGS, ("patient_id", "service_date"))
         .where(F.col("service_date").isNotNull())
-        .distinct()
+        .groupBy("patient_id", "cohort", F.trunc("service_date", "month").alias("month"))
+        .agg(F.max("service_date").alias("service_date"))
     )
     d = F.col("service_date")
     months = F.sequence(F.trunc(d, "month"), F.trunc(F.date_add(d, 730), "month"), F.expr("INTERVAL 1 MONTH"))
