@@ -12,6 +12,9 @@
   and is not among the k + 1 smallest of key (S, |B|), then at least k other
   items of that key contain S, have B's size and smaller names, so each
   scores at least as high as B and outranks it: B cannot be in A's top k.
+* Keys whose score bound falls below a floor already proven for the seed
+  (k other items at or above some bound) are skipped. An item that shares
+  only common tokens scores exactly its own key's bound, so it is never lost.
 * Candidates are scored exactly from the full token sets and ranked by score,
   then name.
 
