@@ -1,4 +1,4 @@
-"""Reference SQL for catalog jobs whose inputs DuckDB can read directly, run by the tests."""
+"""Expected-result SQL for catalog jobs whose inputs DuckDB can read directly, run by the tests."""
 
 FLAT_CATALOG_BODY = r"""
 SELECT source_row,

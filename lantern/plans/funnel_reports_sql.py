@@ -1,4 +1,4 @@
-"""Reference SQL for the funnel reports, run by the tests on DuckDB."""
+"""Expected-result SQL for the funnel reports, run by the tests on DuckDB."""
 
 from lantern.plans.funnel_sql import (
     AGE_BAND_CASE,

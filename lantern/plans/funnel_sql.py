@@ -1,4 +1,4 @@
-"""Reference SQL for the funnel jobs, as plain SQL over the raw tables.
+"""Expected-result SQL for the funnel jobs, as plain SQL over the raw tables.
 
 Each constant states what one job returns, written independently of the
 DataFrame code; the tests run it on DuckDB over the same Parquet files and

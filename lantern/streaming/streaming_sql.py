@@ -1,4 +1,4 @@
-"""Reference SQL for the streaming and incremental jobs: the batch result each must equal."""
+"""Expected-result SQL for the streaming and incremental jobs: the batch result each must equal."""
 
 from lantern.plans.funnel_sql import PRIMARY_CODE_SETS
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL on DuckDB, over the sample tables."""
+"""Each job against its expected-result SQL on DuckDB, over the sample tables."""
 
 import os
 
@@ -67,7 +67,7 @@ def _roots(data_dir):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, data_dir, job, sql):
+def test_matches_expected_sql(spark, data_dir, job, sql):
     for root in _roots(data_dir):
         got = oracle.rows_of_spark(job(spark, root))
         want = oracle.rows_of_sql(oracle.duck(root), sql)
