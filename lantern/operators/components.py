@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lantern.session import ensure_checkpoint_dir
+
 MAX_ROUNDS = 64
 
 
@@ -45,6 +47,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = M
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (any
     direction). Nodes without edges are their own component.
     """
+    ensure_checkpoint_dir(edges.sparkSession)
     undirected = (
         edges.select("src", "dst")
         .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))

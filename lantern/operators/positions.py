@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lantern.session import ensure_checkpoint_dir
+
 
 def add_row_index(df: DataFrame, order: Sequence[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Append ``name``: the dense 0-based position of each row under ``order``.
@@ -22,6 +24,7 @@ def add_row_index(df: DataFrame, order: Sequence[Column], name: str = "pos", par
     partition is recomputed.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
     numbered = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(

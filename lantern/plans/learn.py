@@ -16,7 +16,7 @@ from lantern.functions.text import BLANK, UNKNOWN
 from lantern.operators.similarity import top_k_cosine
 from lantern.plans.catalog import build_catalog, catalog_candidates
 from lantern.plans.recommend import film_tokens
-from lantern.session import storage_root
+from lantern.session import ensure_checkpoint_dir, storage_root
 from lantern.sources.sinks import publish_table, read_published
 from lantern.sources.tables import Tables
 
@@ -62,6 +62,7 @@ def film_recommender(spark: SparkSession, root: str) -> DataFrame:
     30 best neighbours by plain token overlap (the exact index of
     ``top_k_cosine``), re-ranked with the learned weights.
     """
+    ensure_checkpoint_dir(spark)
     c = build_catalog(spark, root)
     items = c.select("movie_title", film_tokens(c).alias("tokens")).checkpoint()
     model_dir = f"{storage_root(spark, root)}/recommender_idf"
@@ -203,6 +204,7 @@ def genre_tagger_accuracy(spark: SparkSession, root: str) -> dict[str, float]:
 
 def genre_tagger(spark: SparkSession, root: str) -> DataFrame:
     """Genres predicted for source rows that have none, from a model fit on rows that have them."""
+    ensure_checkpoint_dir(spark)
     rows = tagger_rows(spark, root).checkpoint()
     model_dir = f"{storage_root(spark, root)}/genre_model"
     publish_table(fit_genre_model(rows.where(F.size("labels") > 0)), model_dir)

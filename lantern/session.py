@@ -72,6 +72,21 @@ STORAGE_LAYOUT = "layout-2"
 NAMESPACE_CONF = "spark.lantern.namespace"
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder; when the cluster names none, one under the warehouse directory.
+
+    The warehouse directory is the session's shared table storage, so the
+    fallback is as durable as the tables themselves.
+    """
+    found = current_checkpoint_dir(spark)
+    if found:
+        return found
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    folder = f"{warehouse}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return folder
+
+
 def storage_root(spark: SparkSession, source_root: str | None = None) -> str:
     """Shared folder for persisted tables and streaming checkpoints.
 
@@ -79,12 +94,7 @@ def storage_root(spark: SparkSession, source_root: str | None = None) -> str:
     jobs over different input folders never share output tables; streaming
     jobs over the same folder resume from their checkpoints.
     """
-    base = current_checkpoint_dir(spark)
-    if not base:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a shared folder for job output "
-            "(SparkContext.setCheckpointDir or the spark.checkpoint.dir setting)"
-        )
+    base = ensure_checkpoint_dir(spark)
     namespace = spark.conf.get(NAMESPACE_CONF, "default")
     base = f"{base.rstrip('/')}/lantern/{STORAGE_LAYOUT}/{namespace}"
     if source_root is None:
