@@ -122,3 +122,18 @@ def test_release_rows_keep_short_rows(spark):
     pages = spark.createDataFrame([(1, 2019, html)], "page_id bigint, year int, html string")
     titles = sorted(r.cells["Title"] for r in release_rows(pages).collect())
     assert titles == ["Long", "Short"]
+
+
+def test_top_k_cosine_exact_with_many_ties(spark):
+    rng = random.Random(11)
+    shapes = [{"g:a", "g:b", "y:1"}, {"g:a", "y:1"}, {"g:b", "y:2", "a:x"}, {"g:a", "g:b", "y:2", "d:z"}]
+    items = {}
+    for j in range(90):
+        toks = set(rng.choice(shapes))
+        if j % 7 == 0:
+            toks.add(f"a:rare{j % 3}")
+        items[f"f{j:03d}"] = toks
+    df = spark.createDataFrame([(k, sorted(v)) for k, v in items.items()], "name string, toks array<string>")
+    for limit in (2, 5):
+        got = {(r.seed, r.rank, r.neighbor, round(r.score, 9)) for r in top_k_cosine(df, "name", "toks", 4, limit).collect()}
+        assert got == _brute_top_k(items, 4)
