@@ -49,3 +49,44 @@ def test_streaming_rerun_adds_nothing(spark, data_dir):
     first = claims_stream.claims_ingest(spark, root).count()
     again = claims_stream.claims_ingest(spark, root).count()
     assert first == again > 0
+
+
+def test_entity_clusters_match_pairwise_rules(spark, data_dir):
+    from lantern.plans.catalog import catalog_candidates
+    from lantern.plans.linkage import catalog_entity_clusters
+    from lantern.sources.tables import Tables
+
+    root = os.path.join(data_dir, "sf0.01")
+    rows = catalog_candidates(Tables(spark, root)).select(
+        "row_ref", "movie_title", "director_name", "actor_1_name", "title_year"
+    ).collect()
+    parent = {r.row_ref: r.row_ref for r in rows}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    def usable(v):
+        return v is not None and v not in (" ", "unknown")
+
+    for i, a in enumerate(rows):
+        for b in rows[i + 1:]:
+            if a.title_year is None or a.title_year != b.title_year:
+                continue
+            same_title = a.movie_title is not None and a.movie_title == b.movie_title
+            same_people = (
+                usable(a.director_name) and usable(a.actor_1_name)
+                and a.director_name == b.director_name and a.actor_1_name == b.actor_1_name
+            )
+            if same_title or same_people:
+                ra, rb = find(a.row_ref), find(b.row_ref)
+                if ra != rb:
+                    parent[max(ra, rb)] = min(ra, rb)
+    members = {}
+    for ref in parent:
+        members.setdefault(find(ref), []).append(ref)
+    want = {ref: (min(ms), len(ms)) for ms in members.values() for ref in ms}
+    got = {r.row_ref: (r.cluster_id, r.cluster_size) for r in catalog_entity_clusters(spark, root).collect()}
+    assert got == want
