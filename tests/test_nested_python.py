@@ -81,3 +81,29 @@ def test_nested_catalog_matches_python(spark, data_dir, folder):
         pytest.skip("no such sample folder")
     got = {tuple(r) for r in catalog_jobs.nested_catalog(spark, root).collect()}
     assert got == _expected(root)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_consolidate_matches_python_precedence(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip("no such sample folder")
+    cols = ["movie_title", "director_name", "actor_1_name", "actor_2_name", "actor_3_name", "genres", "title_year"]
+    sources = [
+        ("nested", catalog_jobs.nested_catalog(spark, root), ["meta_row", "credit_row"]),
+        ("flat", catalog_jobs.flat_catalog(spark, root), ["source_row"]),
+        ("page", catalog_jobs.page_catalog(spark, root), ["page_id", "table_idx", "row_idx"]),
+    ]
+    best = {}
+    for rank, (name, df, order) in enumerate(sources):
+        for r in df.collect():
+            values = [r[c] for c in cols]
+            if any(v is None for v in values):
+                continue
+            key = (rank, tuple(-r[o] for o in order))
+            title = r["movie_title"]
+            if title not in best or key < best[title][0]:
+                best[title] = (key, (*values, name))
+    want = {v for _, v in best.values()}
+    got = {tuple(r) for r in catalog_jobs.consolidate_catalog(spark, root).select(*cols, "source").collect()}
+    assert got == want
