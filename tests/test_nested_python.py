@@ -107,3 +107,53 @@ def test_consolidate_matches_python_precedence(spark, data_dir, folder):
     want = {v for _, v in best.values()}
     got = {tuple(r) for r in catalog_jobs.consolidate_catalog(spark, root).select(*cols, "source").collect()}
     assert got == want
+
+
+def _first_hit_genres(con, root):
+    rows = con.execute(
+        f"SELECT query, hit_rank, film_id, body FROM read_parquet('{root}/film_lookups.parquet')"
+    ).fetchall()
+    best = {}
+    for q, rank, film, body in rows:
+        key = (rank, film, body is None, body or "")
+        if q not in best or key < best[q][0]:
+            best[q] = (key, body)
+    out = {}
+    import json
+
+    for q, (_, body) in best.items():
+        recs = json.loads(body).get("genres") if body else None
+        if not recs:
+            out[q] = None
+            continue
+        names = ["Sci-Fi" if g.get("name") == "Science Fiction" else g.get("name") for g in recs]
+        out[q] = _joined([n for n in names if n != "TV Movie"], "")
+    return out
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_page_catalog_matches_python(spark, data_dir, folder):
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip("no such sample folder")
+    con = duckdb.connect()
+    years = dict(con.execute(f"SELECT page_id, year FROM read_parquet('{root}/film_pages.parquet')").fetchall())
+    genres = _first_hit_genres(con, root)
+    want = set()
+    for r in catalog_jobs.extract_page_tables(spark, root).collect():
+        cells = r.cells
+        if "Title" not in cells or "Cast and crew" not in cells:
+            continue
+        title, c = cells["Title"], cells["Cast and crew"]
+        if c is None:
+            director, actors = None, [None, None, None]
+        else:
+            director = c.split(" (director", 1)[0]
+            tail = c.rsplit("screenplay); ", 1)[-1]
+            pieces = tail.split(", ")
+            actors = [pieces[k] if len(pieces) > k else " " for k in range(3)]
+        g = genres.get(title)
+        low = [None if v is None else v.lower() for v in (title, director, *actors, g)]
+        want.add((r.page_id, r.table_idx, r.row_idx, *low, years[r.page_id]))
+    got = {tuple(x) for x in catalog_jobs.page_catalog(spark, root).collect()}
+    assert got == want
