@@ -31,7 +31,9 @@ from lantern.operators.joins import broadcast_if_small
 from lantern.operators.positions import add_row_index
 
 RARE_LIMIT = 200
-MAX_COMMON_TOKENS = 12
+# A film has at most three actors, a director, a year and its genre words, so an
+# item rarely holds more common tokens than this; 2^16 subsets is the hard ceiling.
+MAX_COMMON_TOKENS = 16
 
 
 def non_empty_subsets(common: Column) -> Column:

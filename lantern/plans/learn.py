@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lantern.functions.text import BLANK, UNKNOWN
+from lantern.operators.joins import broadcast_if_small
 from lantern.operators.similarity import top_k_cosine
 from lantern.plans.catalog import build_catalog, catalog_candidates
 from lantern.plans.recommend import film_tokens
@@ -159,7 +160,7 @@ def score_genres(rows: DataFrame, model: DataFrame) -> DataFrame:
     )
     priors = model.where(F.col("tok").isNull()).select("genre", F.col("weight").alias("prior"), "base")
     return (
-        evidence.join(F.broadcast(priors), "genre")
+        evidence.join(broadcast_if_small(priors), "genre")
         .join(per_row, "row_ref")
         .select(
             "row_ref",
