@@ -157,3 +157,54 @@ def test_page_catalog_matches_python(spark, data_dir, folder):
         want.add((r.page_id, r.table_idx, r.row_idx, *low, years[r.page_id]))
     got = {tuple(x) for x in catalog_jobs.page_catalog(spark, root).collect()}
     assert got == want
+
+
+def test_actor_components_match_union_find(spark, data_dir):
+    from lantern.plans.linkage import actor_collaboration_components
+
+    root = os.path.join(data_dir, "sf0.01")
+    con = duckdb.connect()
+    rows = con.execute(f"SELECT id, \"cast\" FROM read_parquet('{root}/film_credits.parquet')").fetchall()
+    parent, films = {}, {}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for film_id, text in rows:
+        cast = _literal(text)
+        if cast is None:
+            continue
+        ids = [m.get("id") for m in cast if m.get("id") is not None]
+        for a in ids:
+            parent.setdefault(a, a)
+            films.setdefault(a, set()).add(film_id)
+        for a, b in zip(ids, ids[1:]):
+            ra, rb = find(a), find(b)
+            if ra != rb:
+                parent[max(ra, rb)] = min(ra, rb)
+    groups = {}
+    for a in parent:
+        groups.setdefault(find(a), []).append(a)
+    want = {a: (min(g), len(g), len(films[a])) for g in groups.values() for a in g}
+    got = {r.actor_id: (r.component_id, r.component_size, r.films) for r in actor_collaboration_components(spark, root).collect()}
+    assert got == want
+
+
+def test_similar_films_match_exhaustive_top_ten(spark, data_dir):
+    from lantern.plans import recommend
+    from lantern.plans.catalog import build_catalog
+
+    root = os.path.join(data_dir, "sf0.01")
+    c = build_catalog(spark, root)
+    items = {r[0]: set(r[1]) for r in c.select("movie_title", recommend.film_tokens(c)).collect()}
+    want = set()
+    for a, ta in items.items():
+        scored = sorted(
+            (-len(ta & tb) / math.sqrt(len(ta) * len(tb)), b) for b, tb in items.items() if b != a and ta & tb
+        )
+        want |= {(a, i + 1, b, round(-s, 9)) for i, (s, b) in enumerate(scored[:10])}
+    got = {(r.seed_title, r.rank, r.neighbor_title, round(r.score, 9)) for r in recommend.similar_films(spark, root).collect()}
+    assert got == want
