@@ -27,17 +27,21 @@ def test_resume_after_stop(spark, data_dir):
             part = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
             os.link(os.path.join(folder, part), os.path.join(landing, name))
 
+        os.link(os.path.join(source, "code_master.parquet"), os.path.join(landing, "code_master.parquet"))
         land("stage-0", "claims-000.parquet")
+        assert claims_stream.streaming_cohort_flags(spark, landing).count() > 0
         first = claims_stream.claims_ingest(spark, landing).count()
         first_counts = claims_stream.streaming_monthly_counts(spark, landing).count()
         assert first > 0 and first_counts > 0
         land("stage-1", "claims-001.parquet")
         clean = oracle.rows_of_spark(claims_stream.claims_ingest(spark, landing))
         counts = oracle.rows_of_spark(claims_stream.streaming_monthly_counts(spark, landing))
+        flags = oracle.rows_of_spark(claims_stream.streaming_cohort_flags(spark, landing))
         # The single-batch answer over all rows.
         con = oracle.duck(source)
         assert clean == oracle.rows_of_sql(con, ss.CLEAN_CLAIMS)
         assert counts == oracle.rows_of_sql(con, ss.MONTHLY_CLAIM_VOLUME)
+        assert flags == oracle.rows_of_sql(con, ss.ALL_TIME_COHORT_EVENTS)
         again = claims_stream.claims_ingest(spark, landing).count()
         assert again == len(clean)
     finally:
