@@ -30,7 +30,10 @@ from pyspark.sql import functions as F
 from lantern.operators.joins import broadcast_if_small
 from lantern.operators.positions import add_row_index
 
-RARE_LIMIT = 200
+# Candidate pairs per token occurrence that the rare-token pass may spend, and
+# the lowest frequency still treated as rare.
+PAIR_BUDGET_PER_OCCURRENCE = 10
+MIN_RARE_LIMIT = 50
 # A film has at most three actors, a director, a year and its genre words, so an
 # item rarely holds more common tokens than this; 2^16 subsets is the hard ceiling.
 MAX_COMMON_TOKENS = 16
@@ -46,17 +49,39 @@ def non_empty_subsets(common: Column) -> Column:
     )
 
 
+def choose_rare_limit(token_frequencies: DataFrame) -> int:
+    """Largest frequency whose rare pass stays within the pair budget.
+
+    Tokens held by at most L items yield sum(df^2) candidate pairs; L is the
+    largest frequency keeping that under ``PAIR_BUDGET_PER_OCCURRENCE`` pairs
+    per token occurrence, and at least ``MIN_RARE_LIMIT``. Only the histogram of frequencies
+    (one row per distinct frequency) reaches the driver.
+    """
+    hist = token_frequencies.groupBy("df").agg(F.count(F.lit(1)).alias("tokens")).orderBy("df").collect()
+    occurrences = sum(r["df"] * r["tokens"] for r in hist)
+    budget = PAIR_BUDGET_PER_OCCURRENCE * max(occurrences, 1)
+    limit, mass = MIN_RARE_LIMIT, 0
+    for r in hist:
+        mass += r["tokens"] * r["df"] * r["df"]
+        if mass > budget:
+            break
+        limit = max(limit, r["df"])
+    return limit
+
+
 def top_k_cosine(
     items: DataFrame,
     name: str,
     tokens: str,
     k: int = 10,
-    rare_limit: int = RARE_LIMIT,
+    rare_limit: int | None = None,
 ) -> DataFrame:
     """``(seed, rank, neighbor, score)`` for every item with a positive-score neighbour.
 
     ``items`` holds one row per item: a unique ``name`` and an array of
-    ``tokens`` (duplicates are ignored).
+    ``tokens`` (duplicates are ignored). ``rare_limit`` only trades the rare
+    pass against the subset index; the result is the same for any value.
+    By default it is chosen from the token frequencies (:func:`choose_rare_limit`).
     """
     named = items.select(F.col(name).alias("name"), F.array_distinct(F.col(tokens)).alias("toks")).where(
         F.size("toks") > 0
@@ -67,6 +92,8 @@ def top_k_cosine(
     base = base.select("item", "toks", "n")
     incidence = base.select("item", F.explode("toks").alias("tok"))
     df = incidence.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    if rare_limit is None:
+        rare_limit = choose_rare_limit(df)
     rare = df.where(F.col("df") <= rare_limit).select("tok")
     common = df.where(F.col("df") > rare_limit).select("tok")
 
