@@ -4,12 +4,13 @@ Edges come from groups ("these rows share a key"). A group is linked as a
 star to its smallest member, so a group of n nodes yields n - 1 edges rather
 than all n^2 pairs; a key held by a third of all rows stays linear.
 
-Components are found by min-label propagation with pointer jumping: each
-round every node takes the smallest label among itself and its neighbours,
-then jumps to its label's label. Pointer jumping halves path lengths, so the
-number of rounds grows with the log of the component diameter. Each round is
-checkpointed to the shared checkpoint folder, which keeps plans small and lets
-a lost executor recompute one round instead of the whole history.
+Components are found by alternating two steps on the edge list. A large step
+links each node's larger neighbours to the smallest node it sees; a small step
+does the same for its smaller neighbours. Both keep the components, and the
+edge list shrinks to one star per component. Chains fold up as fast as dense
+groups: the number of rounds grows with the logarithm of the node count, so
+there is no cap on rounds. Each round is written to the shared checkpoint
+folder, and the round before it is removed.
 """
 
 from __future__ import annotations
@@ -19,9 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lantern.session import ensure_checkpoint_dir
-
-MAX_ROUNDS = 64
+from lantern.sources.scratch import Scratch
 
 
 def star_edges(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
@@ -41,42 +40,64 @@ def star_edges(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def _large_step(edges: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node among itself and its neighbours."""
+    both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+    least = both.groupBy("high").agg(F.min("low").alias("seen"))
+    return (
+        both.join(least, "high")
+        .where(F.col("low") > F.col("high"))
+        .select(F.col("low").alias("high"), F.least("high", "seen").alias("low"))
+        .distinct()
+    )
+
+
+def _small_step(edges: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("high").agg(F.min("low").alias("seen"))
+    moved = edges.join(least, "high").where(F.col("low") != F.col("seen"))
+    return (
+        moved.select(F.col("low").alias("high"), F.col("seen").alias("low"))
+        .unionByName(least.select("high", F.col("seen").alias("low")))
+        .distinct()
+    )
+
+
+def component_stars(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that is not the smallest of its component.
+
+    ``edges`` has ``src`` and ``dst`` in any direction; loops, repeats and
+    nulls are allowed and change nothing.
+    """
+    scratch = Scratch(edges.sparkSession, "components")
+    stars = scratch.keep(
+        edges.where(F.col("src") != F.col("dst"))
+        .select(F.greatest("src", "dst").alias("high"), F.least("src", "dst").alias("low"))
+        .distinct(),
+        "stars",
+    )
+    state = None
+    while True:
+        found = stars.agg(F.count(F.lit(1)), F.sum(F.xxhash64("high", "low").cast("decimal(38,0)"))).first()
+        if found == state or found[0] == 0:
+            break
+        state = found
+        stars = scratch.keep(_small_step(_large_step(stars)), "stars")
+    return stars.select(F.col("high").alias("node"), F.col("low").alias("component"))
+
+
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component)`` where ``component`` is the smallest node of its component.
 
     ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` (any
-    direction). Nodes without edges are their own component.
+    direction). Nodes without edges are their own component; nodes that only
+    edges name are included.
     """
-    ensure_checkpoint_dir(edges.sparkSession)
-    undirected = (
-        edges.select("src", "dst")
-        .unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-        .where(F.col("src") != F.col("dst"))
-        .distinct()
-        .checkpoint()
-    )
-    labels = (
+    stars = component_stars(edges)
+    alone = (
         nodes.select("node")
-        .unionByName(undirected.select(F.col("src").alias("node")))
+        .unionByName(stars.select(F.col("component").alias("node")))
         .distinct()
-        .select("node", F.col("node").alias("label"))
-        .checkpoint()
+        .join(stars, "node", "left_anti")
     )
-    for _ in range(max_rounds):
-        from_neighbours = undirected.join(labels, undirected.src == labels.node).select(
-            F.col("dst").alias("node"), "label"
-        )
-        spread = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        parent = spread.select(F.col("node").alias("p"), F.col("label").alias("plabel"))
-        jumped = spread.join(parent, spread.label == parent.p, "left").select(
-            "node", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
-        ).checkpoint()
-        changed = (
-            jumped.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = jumped
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-    return labels.select("node", F.col("label").alias("component"))
+    return stars.unionByName(alone.select("node", F.col("node").alias("component")))

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+from urllib.parse import urlsplit
 
 from pyspark.sql import SparkSession
 
@@ -76,12 +77,17 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The checkpoint folder; when the cluster names none, one under the warehouse directory.
 
     The warehouse directory is the session's shared table storage, so the
-    fallback is as durable as the tables themselves.
+    fallback is as durable as the tables themselves. A warehouse on the local
+    disk of one machine only serves a session that runs on that machine; on a
+    cluster this raises an error instead.
     """
     found = current_checkpoint_dir(spark)
     if found:
         return found
     warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    master = spark.sparkContext.master
+    if urlsplit(warehouse).scheme in ("", "file") and not (master == "local" or master.startswith("local[")):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = f"{warehouse}/_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
     return folder
@@ -99,5 +105,6 @@ def storage_root(spark: SparkSession, source_root: str | None = None) -> str:
     base = f"{base.rstrip('/')}/lantern/{STORAGE_LAYOUT}/{namespace}"
     if source_root is None:
         return base
-    key = hashlib.sha1(os.path.abspath(source_root).encode()).hexdigest()[:12]
+    place = source_root.rstrip("/") if urlsplit(source_root).scheme else os.path.abspath(source_root)
+    key = hashlib.sha1(place.encode()).hexdigest()[:12]
     return f"{base}/{key}"

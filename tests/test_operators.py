@@ -137,3 +137,14 @@ def test_top_k_cosine_exact_with_many_ties(spark):
     for limit in (2, 5):
         got = {(r.seed, r.rank, r.neighbor, round(r.score, 9)) for r in top_k_cosine(df, "name", "toks", 4, limit).collect()}
         assert got == _brute_top_k(items, 4)
+
+
+def test_components_of_a_long_chain_and_a_giant_star(spark):
+    """A chain of 10,000 nodes and a hub with 10,000 spokes both fold into one component."""
+    nodes = spark.range(20_001).select(F.col("id").alias("node"))
+    mixed = F.expr("(node * 7919) % 10000")
+    after = F.expr("((node + 1) * 7919) % 10000")
+    chain = nodes.where("node < 9999").select(mixed.alias("src"), after.alias("dst"))
+    star = nodes.where("node > 10000").select(F.lit(10_000).cast("bigint").alias("src"), F.col("node").alias("dst"))
+    sizes = connected_components(nodes, chain.unionByName(star)).groupBy("component").count().collect()
+    assert sorted((r[0], r[1]) for r in sizes) == [(0, 10_000), (10_000, 10_001)]
