@@ -25,7 +25,7 @@ from lantern.llm.words import text_bytes, word_hashes
 from lantern.sources.scratch import Scratch
 
 # Labelled documents to learn from and further ones to exchange labels on, about.
-LABELLED, UNLABELLED = 8000, 4000
+LABELLED, UNLABELLED = 12000, 4000
 ROUNDS = 2
 SURE = 0.97
 WORD_BITS, SHAPE_BITS = 15, 12
@@ -57,7 +57,7 @@ def text_view(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarra
         share = np.sqrt(counts[rows, shapes] / np.maximum(np.diff(cuts), 1)[rows])
         yield (
             at, end - at, np.concatenate((seen >> WORD_BITS, rows)),
-            np.concatenate((seen & ((1 << WORD_BITS) - 1), shapes + (1 << WORD_BITS))), np.concatenate((np.full(len(seen), 0.5), 2 * share)),
+            np.concatenate((seen & ((1 << WORD_BITS) - 1), shapes + (1 << WORD_BITS))), np.concatenate((np.full(len(seen), 1.0), 2 * share)),
         )
         at = end
 
@@ -83,7 +83,7 @@ def _fit(rows: DataFrame, view: str, more: DataFrame | None) -> tuple[np.ndarray
     known = rows.where("use = 'learn'").select(F.col(view).alias("features"), "label")
     if more is not None:
         known = known.unionByName(rows.join(more, "doc_id").select(F.col(view).alias("features"), F.col("given").alias("label")))
-    model = LogisticRegression(maxIter=40, regParam=2e-3, standardization=False).fit(known)
+    model = LogisticRegression(maxIter=80, regParam=2e-5, standardization=False).fit(known)
     return model.coefficients.toArray(), float(model.intercept)
 
 
