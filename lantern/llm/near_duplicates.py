@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from lantern.llm.words import mix, shingle_hashes, text_bytes, word_hashes
 from lantern.operators.components import component_stars, star_edges
+from lantern.operators.joins import broadcast_if_small
 from lantern.sources.scratch import Scratch
 
 COORDINATES = 24
@@ -161,7 +162,8 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sums = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
     blocks = math.ceil((members.agg(F.sum("n_shingles")).first()[0] or 0) / BLOCK_SHINGLES) + 1
     parts = F.ceil(F.col("total") / (BLOCK_SHINGLES // 2)).cast("int")
-    dealt = (
+    # Written first, so that its real size decides whether the texts must move to meet it.
+    dealt = scratch.keep(
         members.join(sums, "component")
         .withColumn("parts", F.when(F.col("total") > BLOCK_SHINGLES, parts).otherwise(0))
         .withColumn("own", F.expr("if(parts = 0, pmod(xxhash64(component), {0}), pmod(xxhash64(node), parts))".format(blocks)))
@@ -171,10 +173,11 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
             F.when(F.col("parts") > 0, F.col("component")).alias("hood"),
             F.least("own", "other").alias("low"),
             F.greatest("own", "other").alias("high"),
-        )
+        ),
+        "dealt",
     )
     links = (
-        docs.join(dealt, "doc_id")
+        docs.join(broadcast_if_small(dealt), "doc_id")
         .groupBy("hood", "low", "high")
         .applyInPandas(_block_links(shingle_words, percent), "src bigint, dst bigint")
     )
