@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Plan-estimated size under which a join side is broadcast on purpose.
-BROADCAST_LIMIT_BYTES = 64 * 1024 * 1024
+# Plan-estimated size under which a join side is broadcast on purpose. Parquet columns can take
+# several times their file size in memory, so this stays far below what an executor can hold.
+BROADCAST_LIMIT_BYTES = 16 * 1024 * 1024
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """Catalyst's size estimate of ``df`` (an upper bound for file scans)."""
+    """Catalyst's size estimate of ``df`` ; for a file scan it is the size of the files, not that in memory."""
     stats = df._jdf.queryExecution().optimizedPlan().stats()
     return int(str(stats.sizeInBytes()))
 
