@@ -4,7 +4,7 @@ Two lines within t edits agree exactly in at least one of t + 1 segments of the
 shorter one, shifted by t places at most. Each distinct line is posted under the
 hashes of its own segments, together with its length, and probes the few
 substrings that could match a segment of a line of its length or up to t less.
-Pairs that meet are verified with a banded edit distance. Long texts are read
+Lines that meet are compared with a banded edit distance. Long texts are read
 where they lie; only hashes and positions move between executors.
 
 Everything here is a DataFrame operation.
@@ -83,29 +83,22 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int =
     unique = lines.join(
         firsts.select(F.col("first_doc").alias("doc_id"), F.col("first_place").alias("place")), ["doc_id", "place"], "left_semi"
     )
-    posted = unique.select(F.explode("own").alias("key"), F.col("doc_id").alias("a_doc"), F.col("place").alias("a_place"))
-    probing = unique.select(F.explode("probes").alias("key"), F.col("doc_id").alias("b_doc"), F.col("place").alias("b_place"))
-    pairs = scratch.keep(
-        posted.join(probing, "key")
-        .where("a_doc <> b_doc or a_place <> b_place")
-        .select("a_doc", "a_place", "b_doc", "b_place")
-        .distinct(),
-        "pairs",
-    )
-    needed = scratch.keep(
-        pairs.select(F.col("a_doc").alias("doc_id"), F.col("a_place").alias("place"))
-        .union(pairs.select("b_doc", "b_place"))
-        .distinct(),
-        "needed",
+    posts = unique.select("doc_id", "place", "h1", F.posexplode(F.concat("own", "probes")).alias("n", "key")).select(
+        "doc_id", "place", "h1", "key", (F.col("n") <= edits).alias("own")
     )
+    met = posts.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low <> high").select("key")
+    posts = scratch.keep(posts.join(met, "key").select("key", "own", "doc_id", "place"), "posts")
+    needed = scratch.keep(posts.select("doc_id", "place").distinct(), "needed")
     texts = scratch.keep(cut.join(broadcast_if_small(needed), ["doc_id", "place"]), "texts")
-    side = lambda s: texts.select(F.col("doc_id").alias(f"{s}_doc"), F.col("place").alias(f"{s}_place"), F.col("line").alias(f"{s}_line"))
+    posts = posts.join(texts, ["doc_id", "place"])
+    # A line needs one earlier neighbour, so the search for it ends at the first; pairs are never listed.
+    later = posts.alias("b")
+    other = posts.select(*[F.col(c).alias(f"a_{c}") for c in posts.columns])
+    earlier = (F.col("a_doc_id") < F.col("b.doc_id")) | ((F.col("a_doc_id") == F.col("b.doc_id")) & (F.col("a_place") < F.col("b.place")))
+    within = F.levenshtein("a_line", "b.line", edits) >= 0
     near = (
-        pairs.join(side("a"), ["a_doc", "a_place"])
-        .join(side("b"), ["b_doc", "b_place"])
-        .where(F.levenshtein("a_line", "b_line", edits) >= 0)
-        .select(F.greatest(F.struct("a_doc", "a_place"), F.struct(F.col("b_doc").alias("a_doc"), F.col("b_place").alias("a_place"))).alias("later"))
-        .select(F.col("later.a_doc").alias("first_doc"), F.col("later.a_place").alias("first_place"), F.lit(True).alias("near"))
+        later.join(other, (F.col("a_key") == F.col("b.key")) & (F.col("a_own") | F.col("b.own")) & earlier & within, "left_semi")
+        .select(F.col("doc_id").alias("first_doc"), F.col("place").alias("first_place"), F.lit(True).alias("near"))
         .distinct()
     )
     removed = scratch.keep(
@@ -116,7 +109,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int =
         .agg(F.collect_list("place").alias("removed")),
         "removed",
     )
-    scratch.drop("lines", "pairs", "needed", "texts", "firsts")
+    scratch.drop("lines", "posts", "needed", "texts", "firsts")
     parts = F.split("text", "\n", -1)
     left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed"))
     text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda k: F.get(parts, k)), "\n"))
