@@ -89,15 +89,20 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int =
     met = posts.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low <> high").select("key")
     posts = scratch.keep(posts.join(met, "key").select("key", "own", "doc_id", "place"), "posts")
     needed = scratch.keep(posts.select("doc_id", "place").distinct(), "needed")
-    texts = scratch.keep(cut.join(broadcast_if_small(needed), ["doc_id", "place"]), "texts")
+    # Whether each kind of character occurs an odd number of times; an edit changes two of these bits at most.
+    parity = F.aggregate(F.split("line", ""), F.lit(0).cast("bigint"), lambda bits, c: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.ascii(c), F.lit(64)))
+    ))
+    texts = scratch.keep(cut.join(broadcast_if_small(needed), ["doc_id", "place"]).withColumn("parity", parity), "texts")
     posts = posts.join(texts, ["doc_id", "place"])
     # A line needs one earlier neighbour, so the search for it ends at the first; pairs are never listed.
     later = posts.alias("b")
     other = posts.select(*[F.col(c).alias(f"a_{c}") for c in posts.columns])
     earlier = (F.col("a_doc_id") < F.col("b.doc_id")) | ((F.col("a_doc_id") == F.col("b.doc_id")) & (F.col("a_place") < F.col("b.place")))
+    alike = F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b.parity"))) <= 2 * edits
     within = F.levenshtein("a_line", "b.line", edits) >= 0
     near = (
-        later.join(other, (F.col("a_key") == F.col("b.key")) & (F.col("a_own") | F.col("b.own")) & earlier & within, "left_semi")
+        later.join(other, (F.col("a_key") == F.col("b.key")) & (F.col("a_own") | F.col("b.own")) & earlier & alike & within, "left_semi")
         .select(F.col("doc_id").alias("first_doc"), F.col("place").alias("first_place"), F.lit(True).alias("near"))
         .distinct()
     )
