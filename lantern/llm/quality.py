@@ -26,6 +26,8 @@ from lantern.sources.scratch import Scratch
 
 # Labelled documents to learn from and further ones to exchange labels on, about.
 LABELLED, UNLABELLED = 12000, 4000
+# So few parts send their gradients straight to the driver, without a shuffle in each step.
+TRAINING_PARTITIONS = 4
 ROUNDS = 2
 SURE = 0.97
 WORD_BITS, SHAPE_BITS = 15, 12
@@ -120,7 +122,7 @@ def train(docs: DataFrame, labels: DataFrame):
     ones = F.transform("meta", lambda _: F.lit(1.0))
     rows = views.select(
         "doc_id", "label", "use", sparse("features", "values", F.lit(WIDTH)).alias("text_view"), sparse(F.array_sort("meta"), ones, F.lit(META_WIDTH)).alias("meta_view")
-    ).persist()
+    ).coalesce(TRAINING_PARTITIONS).persist()
     try:
         if {r.label for r in rows.where("use = 'learn'").select("label").distinct().collect()} != {0.0, 1.0}:
             return None
