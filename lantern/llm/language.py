@@ -139,7 +139,7 @@ def identify_language(docs: DataFrame, learn_from: Column) -> DataFrame:
                 names[i], scores[i] = UNDETERMINED, 0.0
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    return docs.withColumn("found", predict("text")).select(*docs.columns, "found.lang_pred", "found.score")
+    return docs.select(F.struct("*").alias("row"), predict("text").alias("found")).select("row.*", "found.lang_pred", "found.score")
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -115,13 +115,15 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int =
         "removed",
     )
     scratch.drop("lines", "posts", "needed", "texts", "firsts")
-    parts = F.split("text", "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed"))
-    text = F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(F.transform(left, lambda k: F.get(parts, k)), "\n"))
-    return docs.join(broadcast_if_small(removed), "doc_id", "left").select(
-        *[text.alias(c) if c == "text" else F.col(c) for c in docs.columns],
+    # The document's own columns stay apart from those added here, whatever their names.
+    own, gone = F.col("d.text"), F.col("r.removed")
+    parts = F.split(own, "\n", -1)
+    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
+    text = F.when(gone.isNull(), own).otherwise(F.array_join(F.transform(left, lambda k: F.get(parts, k)), "\n"))
+    return docs.alias("d").join(broadcast_if_small(removed).alias("r"), F.col("d.doc_id") == F.col("r.doc_id"), "left").select(
+        *[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns],
         F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("removed"), F.lit(0)).alias("n_removed"),
+        F.coalesce(F.size(gone), F.lit(0)).alias("n_removed"),
     )
 
 
