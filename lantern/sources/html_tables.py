@@ -77,6 +77,12 @@ class _TableParser(HTMLParser):
         if self._stack and self._stack[-1]["cell"] is not None:
             self._stack[-1]["cell"]["text"].append(data)
 
+    def close(self):
+        """Take in what is still open where the page ends."""
+        super().close()
+        for t in self._stack:
+            self._close_cell(t)
+
     @staticmethod
     def _close_cell(t):
         cell = t["cell"]
@@ -111,9 +117,9 @@ def layout_grid(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str
 
 
 def unique_headers(names: list[str | None]) -> list[str | None]:
-    """Suffix repeated header names with '.1', '.2', ... from left to right."""
+    """Suffix repeated header names with '.1', '.2', ... from left to right, past names that the table has itself."""
     seen: dict[str, int] = {}
-    used: set[str] = set()
+    used = {n for n in names if n is not None}
     out: list[str | None] = []
     for n in names:
         if n is None:
@@ -131,7 +137,6 @@ def unique_headers(names: list[str | None]) -> list[str | None]:
         else:
             seen[n] = 1
             out.append(n)
-            used.add(n)
     return out
 
 
@@ -143,7 +148,8 @@ def page_table_rows(page_id: int, html: str | None):
     parser.feed(html)
     parser.close()
     for t_idx, rows in enumerate(parser.tables):
-        grid = layout_grid([r for r in rows if r])
+        # A row without cells may still be filled by cells above it that span it.
+        grid = [cells for cells in layout_grid(rows) if cells]
         if len(grid) < 2:
             continue
         headers = unique_headers(grid[0])

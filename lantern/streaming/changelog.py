@@ -2,7 +2,7 @@
 
 Each micro-batch of a streaming aggregation (update mode) carries the full new
 values of the keys it changed. A batch is written once into its own folder,
-``<table>/batch=<id>/attempt-<uuid>``; a replayed batch (after a restart)
+``<table>/batch=<id>/attempt=<uuid>``; a replayed batch (after a restart)
 writes the same rows again into a new attempt, and readers use one committed
 attempt per batch, so nothing is counted twice. The current table is the row
 of each key from its latest batch. Writing costs only the changed rows, not a
@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from lantern.sources.sinks import hadoop_fs
 
 
-def append_changes(table_dir: str, changed: DataFrame, batch_id: int) -> None:
+def append_changes(table_dir: str, changed: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's changed rows as a new attempt of that batch."""
-    path = f"{table_dir.rstrip('/')}/batch={batch_id:012d}/attempt-{uuid.uuid4().hex[:12]}"
-    changed.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").parquet(path)
+    path = f"{table_dir.rstrip('/')}/batch={batch_id:012d}/attempt={uuid.uuid4().hex[:12]}"
+    changed.withColumn("_batch", F.lit(batch_id).cast("bigint")).write.mode("errorifexists").partitionBy(*partition_by).parquet(path)
 
 
-def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
-    """One committed attempt folder per batch, in batch order."""
+def committed_batches(spark: SparkSession, table_dir: str, before: int | None = None) -> list[str]:
+    """One committed attempt folder per batch, in batch order; with ``before``, of earlier batches only."""
     fs, jpath = hadoop_fs(spark, table_dir)
     if not fs.exists(jpath):
         return []
@@ -36,6 +36,8 @@ def committed_batches(spark: SparkSession, table_dir: str) -> list[str]:
     for batch in sorted(fs.listStatus(jpath), key=lambda s: s.getPath().getName()):
         if not (batch.isDirectory() and batch.getPath().getName().startswith("batch=")):
             continue
+        if before is not None and int(batch.getPath().getName().removeprefix("batch=")) >= before:
+            continue
         attempts = sorted(
             a.getPath().toString()
             for a in fs.listStatus(batch.getPath())

@@ -1,7 +1,8 @@
 """Structured Streaming jobs over arriving claim files.
 
 Claims land as Parquet files in a folder; each job reads them as a stream with
-the fixed claims schema, one file per micro-batch, in arrival order. State and
+the fixed claims schema, a bounded number of files per micro-batch, in arrival
+order. A table may be one file, several files or a folder of files. State and
 progress live in checkpoints under the shared storage root, so a stopped job
 resumes where it left off and a rerun over the same files adds nothing.
 
@@ -18,14 +19,13 @@ from pyspark.sql import types as T
 from lantern.operators.joins import broadcast_if_small
 from lantern.plans.funnel import primary_code_sets
 from lantern.session import storage_root
-from lantern.streaming.changelog import append_changes, current_rows
+from lantern.streaming.changelog import append_changes, committed_batches, current_rows
 from lantern.sources.tables import SCHEMAS, Tables
 
 CLAIM_FILES = "claims*.parquet"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-# Repeats of a claim line share their arrival time, so dedup state older than
-# this behind the newest arrival can be dropped.
-DEDUP_HORIZON = "1 day"
+# Session setting for the number of files in a micro-batch, and its default.
+FILES_CONF, FILES_PER_BATCH = "spark.lantern.filesPerBatch", "64"
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -36,10 +36,9 @@ def claims_stream(spark: SparkSession, root: str, files: str = CLAIM_FILES) -> D
     """Claim files under ``root`` as a stream, oldest file first."""
     return (
         spark.readStream.schema(SCHEMAS["claims"])
-        .option("pathGlobFilter", files)
-        .option("maxFilesPerTrigger", 1)
+        .option("maxFilesPerTrigger", spark.conf.get(FILES_CONF, FILES_PER_BATCH))
         .option("latestFirst", "false")
-        .parquet(root)
+        .parquet(f"{root.rstrip('/')}/{files}")
     )
 
 
@@ -65,37 +64,40 @@ def unusable_reason():
 
 
 def ingest_claims(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
-    """Stream claim files into a clean table (by service month) and a quarantine table.
+    """Stream claim files into a clean table (by service month) and a quarantine table, in one pass.
 
-    Both sinks are Spark's file sink, whose commit log makes each micro-batch
-    land exactly once. Exact repeats are dropped with streaming deduplication
-    over every column; because repeats share ``loaded_at``, the dedup state is
-    bounded by the watermark on it.
+    Exact repeats share their service month. So each micro-batch is compared with
+    what earlier ones wrote for its own months only, whatever order files arrive
+    in, and no row is ever too late. A replayed micro-batch replaces its own rows.
     """
-    _use_rocksdb(spark)
     clean_path, quarantine_path = f"{out}/claims_clean", f"{out}/claims_quarantine"
-    tagged = claims_stream(spark, root).withColumn("reason", unusable_reason())
-    quarantine = tagged.where(F.col("reason").isNotNull())
-    _run(quarantine.writeStream.format("parquet").option("path", quarantine_path), f"{out}/_ck/quarantine")
     columns = [f.name for f in SCHEMAS["claims"].fields]
-    clean = (
-        tagged.where(F.col("reason").isNull())
-        .select(*columns)
-        .withWatermark("loaded_at", DEDUP_HORIZON)
-        .dropDuplicates(columns)
-        .withColumn("service_month", F.trunc("service_date", "month"))
-    )
-    _run(
-        clean.writeStream.format("parquet").option("path", clean_path).partitionBy("service_month"),
-        f"{out}/_ck/clean",
-    )
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        rows = rows.withColumn("reason", unusable_reason()).persist()
+        try:
+            append_changes(quarantine_path, rows.where(F.col("reason").isNotNull()), batch_id)
+            fresh = rows.where(F.col("reason").isNull()).select(*columns, F.trunc("service_date", "month").alias("service_month"))
+            months = [r[0] for r in fresh.select("service_month").distinct().collect()]
+            earlier = committed_batches(rows.sparkSession, clean_path, before=batch_id)
+            known = _clean_claims(rows.sparkSession, clean_path, earlier).where(F.col("service_month").isin(months)) if earlier and months else None
+            append_changes(clean_path, fresh.distinct() if known is None else fresh.subtract(known), batch_id, ["service_month"])
+        finally:
+            rows.unpersist()
+
+    _run(claims_stream(spark, root).writeStream.foreachBatch(add), f"{out}/_ck/ingest")
     return clean_path, quarantine_path
 
 
+def _clean_claims(spark: SparkSession, table: str, batches: list[str]) -> DataFrame:
+    return spark.read.schema(CLEAN_SCHEMA).option("basePath", table).parquet(*batches).select(*[f.name for f in CLEAN_SCHEMA.fields])
+
+
 def claims_ingest(spark: SparkSession, root: str) -> DataFrame:
-    out = storage_root(spark, root)
-    clean_path, _ = ingest_claims(spark, root, out)
-    return spark.read.schema(CLEAN_SCHEMA).parquet(clean_path).select(*[f.name for f in CLEAN_SCHEMA.fields])
+    """The clean claims table after taking in all files that have arrived."""
+    clean_path, _ = ingest_claims(spark, root, storage_root(spark, root))
+    batches = committed_batches(spark, clean_path)
+    return _clean_claims(spark, clean_path, batches) if batches else spark.createDataFrame([], CLEAN_SCHEMA)
 
 
 # ---------------------------------------------------------------- monthly volume
@@ -175,9 +177,8 @@ def metadata_upsert(spark: SparkSession, root: str) -> DataFrame:
     out = storage_root(spark, root)
     stream = (
         spark.readStream.schema(SCHEMAS["film_metadata"])
-        .option("pathGlobFilter", "film_metadata*.parquet")
-        .option("maxFilesPerTrigger", 1)
-        .parquet(root)
+        .option("maxFilesPerTrigger", spark.conf.get(FILES_CONF, FILES_PER_BATCH))
+        .parquet(f"{root.rstrip('/')}/film_metadata*.parquet")
     )
     latest = stream.groupBy("id").agg(
         F.max_by(F.struct(*METADATA_COLUMNS), "source_row").alias("row"),

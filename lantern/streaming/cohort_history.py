@@ -1,10 +1,10 @@
-"""Incremental cohort history: claim loads merged batch by batch.
+"""Incremental cohort history: one summary per claim load, joined when read.
 
 Each load (claims whose ``loaded_at`` falls in one load window) is aggregated
-per (patient, cohort) and merged into the history table: counts add, first
-and last dates take the min and max. A ledger of applied loads makes the merge
-idempotent, so re-applying a load changes nothing, and the result equals a
-full rebuild over all claims.
+per (patient, cohort) and published as a table of its own. Reading a load again
+replaces its summary, so a repeated load changes nothing and claims that arrive
+late in a window are counted. The history joins all summaries: counts add, first
+and last dates take the min and max, as in a full rebuild over all claims.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from lantern.operators.joins import broadcast_if_small
 from lantern.plans.funnel import primary_code_sets
 from lantern.session import storage_root
-from lantern.sources.sinks import committed_versions, publish_table, read_published
+from lantern.sources.sinks import publish_table
 from lantern.sources.tables import Tables
 
 KEYS = ["patient_id", "cohort"]
@@ -36,10 +36,9 @@ def summarise(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_history(history: DataFrame, load: DataFrame) -> DataFrame:
-    """Combine two summaries of disjoint claim sets."""
-    both = history.unionByName(load)
-    return both.groupBy(*KEYS).agg(
+def merge_summaries(summaries: DataFrame) -> DataFrame:
+    """Combine summaries of disjoint claim sets."""
+    return summaries.groupBy(*KEYS).agg(
         F.sum("events").alias("events"),
         F.min("first_date").alias("first_date"),
         F.max("last_date").alias("last_date"),
@@ -71,32 +70,15 @@ def load_windows(claims: DataFrame, months: int = LOAD_WINDOW_MONTHS) -> list[tu
     return out
 
 
-def apply_load(spark: SparkSession, table: str, ledger: str, load_id: str, events: DataFrame) -> bool:
-    """Merge one load into the history table unless the ledger shows it applied; True if merged."""
-    done = set()
-    if committed_versions(spark, ledger):
-        done = {r["load_id"] for r in read_published(spark, ledger).collect()}
-    if load_id in done:
-        return False
-    load = summarise(events)
-    if committed_versions(spark, table):
-        merged = merge_history(read_published(spark, table), load)
-    else:
-        merged = load
-    publish_table(merged, table)
-    publish_table(spark.createDataFrame([(x,) for x in sorted(done | {load_id})], "load_id string"), ledger)
-    return True
-
-
 def cohort_history_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """History per (patient, cohort), built by merging claim loads in arrival order."""
+    """History per (patient, cohort), from the summaries of all claim loads."""
     t = Tables(spark, root)
-    out = storage_root(spark, root)
-    table, ledger = f"{out}/cohort_history", f"{out}/cohort_history_loads"
+    loads = f"{storage_root(spark, root)}/cohort_history_loads"
     events = cohort_events_all(t.claims, primary_code_sets(t.code_master))
+    current = []
     for start, end in load_windows(t.claims):
         batch = events.where((F.col("loaded_at") >= F.lit(start)) & (F.col("loaded_at") < F.lit(end)))
-        apply_load(spark, table, ledger, start.isoformat(), batch)
-    if not committed_versions(spark, table):
+        current.append(publish_table(summarise(batch), f"{loads}/{start:%Y-%m}"))
+    if not current:
         return spark.createDataFrame([], HISTORY_DDL)
-    return read_published(spark, table).select(*[c.split(" ")[0] for c in HISTORY_DDL.split(", ")])
+    return merge_summaries(spark.read.schema(HISTORY_DDL).parquet(*current))

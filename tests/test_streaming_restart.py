@@ -1,6 +1,7 @@
 """Streaming jobs resume after a stop: files arriving later are added once, earlier ones never again."""
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -25,9 +26,9 @@ def test_resume_after_stop(spark, data_dir):
         def land(stage, name):
             folder = os.path.join(landing, stage)
             part = next(f for f in os.listdir(folder) if f.endswith(".parquet"))
-            os.link(os.path.join(folder, part), os.path.join(landing, name))
+            shutil.copyfile(os.path.join(folder, part), os.path.join(landing, name))
 
-        os.link(os.path.join(source, "code_master.parquet"), os.path.join(landing, "code_master.parquet"))
+        shutil.copyfile(os.path.join(source, "code_master.parquet"), os.path.join(landing, "code_master.parquet"))
         land("stage-0", "claims-000.parquet")
         assert claims_stream.streaming_cohort_flags(spark, landing).count() > 0
         first = claims_stream.claims_ingest(spark, landing).count()
@@ -46,3 +47,20 @@ def test_resume_after_stop(spark, data_dir):
         assert again == len(clean)
     finally:
         spark.conf.unset("spark.lantern.namespace")
+
+
+def test_overlapping_arrivals_lose_nothing(spark, data_dir):
+    """Claims dealt over five files regardless of arrival time, in small batches, equal the single-batch answer; so does a folder."""
+    source = os.path.join(data_dir, "sf0.01")
+    landing = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    claims = spark.read.parquet(os.path.join(source, "claims.parquet"))
+    claims.repartition(5).write.parquet(os.path.join(landing, "claims.parquet"))
+    spark.conf.set("spark.lantern.namespace", f"overlap-{uuid.uuid4().hex[:8]}")
+    spark.conf.set(claims_stream.FILES_CONF, "1")
+    try:
+        con = oracle.duck(source)
+        assert oracle.rows_of_spark(claims_stream.claims_ingest(spark, landing)) == oracle.rows_of_sql(con, ss.CLEAN_CLAIMS)
+        assert oracle.rows_of_spark(claims_stream.streaming_monthly_counts(spark, landing)) == oracle.rows_of_sql(con, ss.MONTHLY_CLAIM_VOLUME)
+    finally:
+        spark.conf.unset("spark.lantern.namespace")
+        spark.conf.unset(claims_stream.FILES_CONF)
