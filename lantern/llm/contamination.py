@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lantern.llm.words import shingle_hashes, text_bytes, word_hashes
+from lantern.llm.words import shingle_hashes, small_batches, text_bytes, word_hashes
 
 # Share of an item's weight that a passage must carry, and share of its word runs that must be in it.
 LEAST_SCORE = 0.75
@@ -119,7 +119,7 @@ class ItemIndex:
 
 def _matches(index: ItemIndex):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             found: dict[tuple[int, int], tuple[float, float]] = {}
             doc_ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             words, first = word_hashes(*text_bytes(batch.column("text")))

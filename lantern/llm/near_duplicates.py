@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lantern.llm.words import mix, shingle_hashes, text_bytes, word_hashes
+from lantern.llm.words import mix, shingle_hashes, small_batches, text_bytes, word_hashes
 from lantern.operators.components import component_stars, star_edges
 from lantern.operators.joins import broadcast_if_small
 from lantern.sources.scratch import Scratch
@@ -45,7 +45,7 @@ _SEEDS = mix(np.arange(1, 2 * COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E
 
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             data, offsets = text_bytes(batch.column("text"))
             shingles, first = shingle_hashes(*word_hashes(data, offsets), size)
             full = np.flatnonzero(np.diff(first))

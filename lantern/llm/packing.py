@@ -21,7 +21,7 @@ LENGTHS = (2048, 4096, 8192)
 # What a sequence costs beside its bytes, in bytes.
 SEQUENCE_COST = 64
 # Bytes packed together in one task; the loss at its end is a few sequences.
-SHARE_BYTES = 16 << 20
+SHARE_BYTES = 4 << 20
 
 
 def pieces_of(data: bytes, longest: int) -> list[tuple[int, int]]:
