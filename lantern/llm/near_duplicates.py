@@ -15,8 +15,8 @@ group stays.
 3. Neighbourhoods are dealt into bounded blocks; one larger than a block is split,
    and each pair of its parts meets in one task. There the full sets are
    compared: short posting lists are merged and counted, the long ones are
-   skipped until a pair can still reach the threshold. A task returns links
-   that join groups not yet joined, never all pairs.
+   skipped until a pair can still reach the threshold. A task returns each
+   group that it found as a star around its first document, never all pairs.
 """
 
 from __future__ import annotations
@@ -68,45 +68,51 @@ def _sketches(size: int):
     return run
 
 
-def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """A forest of links over sets of hashes: pairs with 100 * intersection >= ``percent`` * union, enough to join all that are linked."""
-    parent = np.arange(len(sets))
+def _tally(posts: np.ndarray, n_sets: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sets that occur in ``posts``, and how often each does."""
+    if len(posts) < n_sets:
+        return np.unique(posts, return_counts=True)
+    times = np.bincount(posts, minlength=n_sets)
+    met = np.flatnonzero(times)
+    return met, times[met]
 
-    def root(i: int) -> int:
-        while parent[i] != i:
-            parent[i] = parent[parent[i]]
-            i = parent[i]
-        return i
 
+def joined(sets: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set of hashes, the first one of its group.
+
+    Sets with 100 * intersection >= ``percent`` * union are linked, and links join groups. A pair is
+    only compared in full while its two sets are in different groups.
+    """
+    group = np.arange(len(sets))
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), sizes)
+    owner = np.repeat(group, sizes)
     _, token, lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    posts = owner[np.argsort(token, kind="stable")]
+    order = np.argsort(token, kind="stable")
+    posts = owner[order]
     begin = np.concatenate(([0], np.cumsum(lengths)))[:-1]
+    place = np.empty_like(order)
+    place[order] = np.arange(len(order))
     edge = np.concatenate(([0], np.cumsum(sizes)))
-    found = []
     for i in range(len(sets)):
         own = token[edge[i] : edge[i + 1]]
-        own = own[np.argsort(lengths[own], kind="stable")]
+        rarest = np.argsort(lengths[own], kind="stable")
         least = -(-percent * len(own) // 100)  # a linked set shares at least so many
-        skipped = least // 2
-        short = own[: len(own) - skipped]
-        short = short[lengths[short] > 1]
-        n = lengths[short]
-        if not len(n):
+        skipped = 3 * least // 4
+        rarest = rarest[: len(own) - skipped]
+        # A list is in the order of the sets, so the earlier ones stand before the set's own entry.
+        spans = np.column_stack((begin[own[rarest]], place[edge[i] + rarest]))
+        spans = spans[spans[:, 0] < spans[:, 1]]
+        if not len(spans):
             continue
-        at = np.repeat(begin[short] - np.concatenate(([0], np.cumsum(n)[:-1])), n) + np.arange(n.sum())
-        met, times = np.unique(posts[at], return_counts=True)
-        met = met[(times >= least - skipped) & (met < i)]
+        met, times = _tally(np.concatenate([posts[a:b] for a, b in spans.tolist()]), i)
+        met = met[times >= least - skipped]
         met = met[(100 * sizes[met] >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes[met])]
-        for j in met[::-1]:
-            a, b = root(i), root(int(j))
-            if a != b:
-                common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                    parent[max(a, b)] = min(a, b)
-                    found.append((int(ids[i]), int(ids[j])))
-    return found
+        while len(met := met[group[met] != group[i]]):
+            j, met = met[-1], met[:-1]
+            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
+                group[group == max(group[i], group[j])] = min(group[i], group[j])
+    return group
 
 
 def _block_links(size: int, percent: int):
@@ -114,7 +120,9 @@ def _block_links(size: int, percent: int):
         rows = rows.sort_values("doc_id")
         shingles, first = shingle_hashes(*word_hashes(*text_bytes(pa.array(rows["text"], pa.string()))), size)
         sets = [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-        return pd.DataFrame(linked(rows["doc_id"].to_numpy(), sets, percent), columns=["src", "dst"], dtype="int64")
+        ids = rows["doc_id"].to_numpy()
+        links = pd.DataFrame({"src": ids, "dst": ids[joined(sets, percent)]})
+        return links[links["src"] != links["dst"]]
 
     return run
 
