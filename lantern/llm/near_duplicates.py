@@ -80,38 +80,47 @@ def _tally(posts: np.ndarray, n_sets: int) -> tuple[np.ndarray, np.ndarray]:
 def joined(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set of hashes, the first one of its group.
 
-    Sets with 100 * intersection >= ``percent`` * union are linked, and links join groups. A pair is
-    only compared in full while its two sets are in different groups.
+    Sets with 100 * intersection >= ``percent`` * union are linked, and links join groups. A group is
+    followed from its first set along the links. Sets already in a group leave the posting lists, so that
+    many copies of one text cost little more than as many different ones.
     """
-    group = np.arange(len(sets))
+    n = len(sets)
     sizes = np.array([len(s) for s in sets])
-    owner = np.repeat(group, sizes)
-    _, token, lengths = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    order = np.argsort(token, kind="stable")
-    posts = owner[order]
-    begin = np.concatenate(([0], np.cumsum(lengths)))[:-1]
-    place = np.empty_like(order)
-    place[order] = np.arange(len(order))
     edge = np.concatenate(([0], np.cumsum(sizes)))
-    for i in range(len(sets)):
-        own = token[edge[i] : edge[i + 1]]
-        rarest = np.argsort(lengths[own], kind="stable")
-        least = -(-percent * len(own) // 100)  # a linked set shares at least so many
-        skipped = 3 * least // 4
-        rarest = rarest[: len(own) - skipped]
-        # A list is in the order of the sets, so the earlier ones stand before the set's own entry.
-        spans = np.column_stack((begin[own[rarest]], place[edge[i] + rarest]))
-        spans = spans[spans[:, 0] < spans[:, 1]]
-        if not len(spans):
+    _, token = np.unique(np.concatenate(sets), return_inverse=True)
+    order = np.argsort(token, kind="stable")
+    heads, posts = token[order], np.repeat(np.arange(n), sizes)[order]
+    begin = np.searchsorted(heads, np.arange(token.max() + 2))
+    group = np.full(n, -1)
+    listed = left = n
+
+    def met_in(tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return _tally(np.concatenate([posts[a:b] for a, b in zip(begin[tokens].tolist(), begin[tokens + 1].tolist(), strict=True)]), n)
+
+    for first in range(n):
+        if group[first] >= 0:
             continue
-        met, times = _tally(np.concatenate([posts[a:b] for a, b in spans.tolist()]), i)
-        met = met[times >= least - skipped]
-        met = met[(100 * sizes[met] >= percent * sizes[i]) & (100 * sizes[i] >= percent * sizes[met])]
-        while len(met := met[group[met] != group[i]]):
-            j, met = met[-1], met[:-1]
-            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * common >= percent * (sizes[i] + sizes[j] - common):
-                group[group == max(group[i], group[j])] = min(group[i], group[j])
+        group[first] = first
+        left -= 1
+        follow = [first]
+        while follow:
+            i = follow.pop()
+            if left < listed // 2:
+                keep = group[posts] < 0
+                heads, posts, listed = heads[keep], posts[keep], left
+                begin = np.searchsorted(heads, np.arange(len(begin)))
+            own = token[edge[i] : edge[i + 1]]
+            least = -(-percent * len(own) // 100)  # a linked set shares at least so many
+            skipped = 3 * least // 4
+            rarest = own[np.argsort(begin[own + 1] - begin[own], kind="stable")][: len(own) - skipped]
+            met, times = met_in(rarest)
+            if not np.any((times >= least - skipped) & (group[met] < 0)):
+                continue
+            met, common = met_in(own)
+            new = met[(100 * common >= percent * (sizes[i] + sizes[met] - common)) & (group[met] < 0)]
+            group[new] = first
+            left -= len(new)
+            follow.extend(new.tolist())
     return group
 
 
