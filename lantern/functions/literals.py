@@ -5,10 +5,18 @@ bare words ``None``, ``True`` and ``False`` are rewritten only outside string
 literals (so a name containing "None" is left alone), ``\\xNN`` escapes become
 ``\\u00NN``, and ``from_json`` parses the result with single quotes allowed.
 Text that is null, truncated or not a list decodes to null.
+
+The few texts whose Python reading may differ from that JSON, such as those with
+rare escapes, trailing commas or anything behind a closing bracket, are read by
+Python itself in Arrow batches.
 """
 
 from __future__ import annotations
 
+import ast
+import json
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,6 +28,8 @@ _STRING = r"'(?:[^'\\]++|\\.)*+'" + "|" + r'"(?:[^"\\]++|\\.)*+"'
 _HEX_ESCAPE = r"(?<!\\)((?:\\\\)*)\\x([0-9a-fA-F]{2})"
 # Python's bare words and their JSON spellings.
 _BARE_WORDS = (("None", "null"), ("True", "true"), ("False", "false"))
+# A rare escape, a comma before a closing bracket, a bracket closed before the end, or JSON's own bare words.
+_NEEDS_PYTHON = r"""\\[^'"\\nrtxu]|,\s*[\]}]|\](?!\s*$)|\b(?:null|true|false|NaN|Infinity)\b"""
 
 _JSON_OPTIONS = {
     "allowSingleQuotes": "true",
@@ -36,6 +46,23 @@ def _outside_strings(word: str) -> str:
     return rf"\G({prefix})\b{word}\b"
 
 
+def _read_by_python(text: Column) -> Column:
+    """JSON of a Python list literal; null when ``text`` is null or no such literal."""
+
+    def as_json(literal: str | None) -> str | None:
+        try:
+            value = ast.literal_eval(literal.strip())
+            return json.dumps(value) if isinstance(value, list) else None
+        except (AttributeError, ValueError, TypeError, SyntaxError, MemoryError, RecursionError):
+            return None
+
+    @F.pandas_udf("string")
+    def read(literals: pd.Series) -> pd.Series:
+        return literals.map(as_json).astype(object)
+
+    return read(text)
+
+
 def literal_to_json(text: Column) -> Column:
     """JSON text equivalent to a Python list literal; null when the text is not a list."""
     out = text
@@ -43,7 +70,9 @@ def literal_to_json(text: Column) -> Column:
         out = F.when(F.instr(out, word) > 0, F.regexp_replace(out, _outside_strings(word), rf"$1{json_word}")).otherwise(out)
     out = F.when(F.instr(out, "\\x") > 0, F.regexp_replace(out, _HEX_ESCAPE, r"$1\\u00$2")).otherwise(out)
     looks_like_list = F.trim(text).startswith("[") & F.trim(text).endswith("]")
-    return F.when(looks_like_list, out)
+    odd = looks_like_list & text.rlike(_NEEDS_PYTHON)
+    # Python gets nulls for all other rows, so their texts stay in the JVM.
+    return F.when(odd, _read_by_python(F.when(odd, text))).when(looks_like_list, out)
 
 
 def with_columns_once(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:

@@ -24,6 +24,7 @@ from lantern.plans.catalog import (
 from lantern.session import storage_root
 from lantern.sources.csv_io import read_csv, write_csv
 from lantern.sources.html_tables import extract_tables
+from lantern.sources.scratch import Scratch
 from lantern.sources.sinks import publish_table, read_published
 from lantern.sources.tables import Tables
 
@@ -78,7 +79,9 @@ def consolidate_catalog(spark: SparkSession, root: str) -> DataFrame:
     publish_table(catalog, f"{base}/catalog")
     snapshot = read_published(spark, f"{base}/catalog")
     indexed = add_row_index(snapshot, [F.col("title_year").asc(), F.col("movie_title").asc()], "idx")
-    write_csv(indexed.select("idx", *CATALOG_COLUMNS), f"{base}/catalog_csv", index_col="idx")
+    scratch = Scratch(spark, "catalog-export")
+    rows = scratch.keep(indexed.select("idx", *CATALOG_COLUMNS), "rows")
+    write_csv(rows, f"{base}/catalog_csv", index_col="idx")
     return snapshot
 
 
@@ -116,10 +119,20 @@ def catalog_row_index(spark: SparkSession, root: str) -> DataFrame:
 
 
 def catalog_csv_export(spark: SparkSession, root: str) -> DataFrame:
-    """Write the catalog as a headed CSV with an unnamed index column and return what reads back."""
+    """Write the catalog as a headed CSV with an unnamed index column and return what reads back.
+
+    Raises an error if the rows read back are not those written.
+    """
     base = storage_root(spark, root)
     c = build_catalog(spark, root)
     indexed = add_row_index(c, [F.col("title_year").asc(), F.col("movie_title").asc()], "idx")
-    write_csv(indexed.select("idx", *CATALOG_COLUMNS), f"{base}/catalog_export_csv", index_col="idx")
+    scratch = Scratch(spark, "catalog-export")
+    rows = scratch.keep(indexed.select("idx", *CATALOG_COLUMNS), "rows")
+    write_csv(rows, f"{base}/catalog_export_csv", index_col="idx")
     schema = T.StructType([T.StructField("idx", T.LongType())] + list(CATALOG_SCHEMA.fields))
-    return read_csv(spark, f"{base}/catalog_export_csv", schema)
+    back = read_csv(spark, f"{base}/catalog_export_csv", schema)
+    digest = [F.count(F.lit(1)), F.sum(F.xxhash64(*[F.struct(F.col(c).isNull(), c) for c in rows.columns]).cast("decimal(38,0)"))]
+    if rows.agg(*digest).first() != back.agg(*digest).first():
+        raise ValueError("the exported catalog does not read back as it was written")
+    scratch.drop("rows")
+    return back

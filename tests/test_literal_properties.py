@@ -23,3 +23,22 @@ def test_repr_round_trip(spark, batch):
     for want, have in zip(batch, got):
         assert have is not None
         assert [{"id": e["id"], "name": e["name"]} for e in have] == want
+
+
+def test_only_python_literals_decode(spark):
+    # Made-up texts at the edge between Python's notation and JSON's.
+    texts = {
+        r"[{'id': 1, 'name': 'a\U0001F600b'}]": "a\U0001F600b",
+        r"[{'id': 1, 'name': 'a\vb\0'}]": "a\vb\0",
+        r"[{'id': 1, 'name': 'a\qb'}]": "a\\qb",
+        "[{'id': 1, 'name': 'x',},]": "x",
+        "[{'id': 1, 'name': 'Self [voice], null'}]": "Self [voice], null",
+        "[{'id': 1, 'name': null}]": None,
+        "[{'id': 1, 'name': 'x'}] and [more]": None,
+        "[{'id': 1, 'name': 'x'}] [{'id': 2, 'name': 'y'}]": None,
+        "[{'id': true, 'name': 'x'}]": None,
+    }
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = {r.t: r.g for r in df.select("t", decode_records(F.col("t"), GENRE).alias("g")).collect()}
+    for text, name in texts.items():
+        assert (got[text] and [e["name"] for e in got[text]]) == (None if name is None else [name]), text
