@@ -15,6 +15,7 @@ from lantern.functions.text import BLANK, UNKNOWN
 from lantern.operators.positions import add_row_index
 from lantern.plans.catalog import (
     CATALOG_COLUMNS,
+    SOURCE_PRECEDENCE,
     build_catalog,
     catalog_candidates,
     complete_rows,
@@ -223,12 +224,11 @@ def _complete_candidates(spark: SparkSession, root: str) -> DataFrame:
 
 def catalog_source_overlap(spark: SparkSession, root: str) -> DataFrame:
     """Per title: complete rows contributed by each source and the winning source."""
-    rows = _complete_candidates(spark, root)
-    counts = rows.groupBy("movie_title").agg(
-        *[F.count(F.when(F.col("source") == s, 1)).alias(f"{s}_rows") for s in ("flat", "nested", "page")]
+    n = {s: F.count(F.when(F.col("source") == s, 1)) for s in SOURCE_PRECEDENCE}
+    return _complete_candidates(spark, root).groupBy("movie_title").agg(
+        *[n[s].alias(f"{s}_rows") for s in ("flat", "nested", "page")],
+        F.coalesce(*[F.when(n[s] > 0, s) for s in SOURCE_PRECEDENCE]).alias("winner"),
     )
-    winners = build_catalog(spark, root).select("movie_title", F.col("source").alias("winner"))
-    return counts.join(winners, "movie_title", "left")
 
 
 def remake_collisions(spark: SparkSession, root: str) -> DataFrame:

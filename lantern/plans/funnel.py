@@ -281,10 +281,8 @@ def plan_table_of(feed: Column) -> Column:
 
 def dominant_plans(claims: DataFrame, plans: DataFrame, since: _dt.date = GUESS_SINCE) -> DataFrame:
     """Per patient, the (plan_id, method) pair with the most distinct claims since ``since``."""
-    c = (
-        claims.where(F.col("service_date") >= F.lit(since))
-        .select("patient_id", "plan_id", "claim_id", plan_table_of(F.col("feed")).alias("plan_table"))
-        .distinct()
+    c = claims.where(F.col("service_date") >= F.lit(since)).select(
+        "patient_id", "plan_id", "claim_id", plan_table_of(F.col("feed")).alias("plan_table")
     )
     methods = plans.select("plan_id", "plan_table", F.col("payment_method").alias("method"))
     priced = c.join(broadcast_if_small(methods), ["plan_id", "plan_table"], "left")

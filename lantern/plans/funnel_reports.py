@@ -103,7 +103,8 @@ def rolling_cohort_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _eligibility(spark: SparkSession, root: str) -> DataFrame:
-    return FunnelRun(spark, root).eligibility()
+    # Nothing is published: a report leaves the monthly table as it is.
+    return FunnelRun(spark, root, persist=False).eligibility()
 
 
 def funnel_stage_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -292,7 +293,6 @@ def plan_switchers(spark: SparkSession, root: str) -> DataFrame:
             F.year("service_date").alias("year"),
             plan_table_of(F.col("feed")).alias("plan_table"),
         )
-        .distinct()
     )
     methods = t.plans.select("plan_id", "plan_table", F.col("payment_method").alias("method"))
     priced = c.join(broadcast_if_small(methods), ["plan_id", "plan_table"], "left")
@@ -341,18 +341,23 @@ def approx_quantity_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return agg.select(*cols)
 
 
+# Counters of a feed's sketch.
+TRACKED_CODES = 10000
+
+
 def approx_top_codes(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
-    """The k most frequent codes per feed.
+    """The k most frequent codes per feed, with estimated counts.
 
-    Counting is a map-side combined aggregation, so each task holds at most
-    one counter per distinct code it sees and the shuffle carries one row per
-    (task, feed, code); the counts are exact, which is within any error bound.
+    Each feed has a frequent-items sketch of at most ``TRACKED_CODES`` counters, however many codes it
+    holds. Sketches are merged across tasks. Counts are off by less than a thousandth of the feed's rows.
     """
     c = Tables(spark, root).claims.where(F.col("code").isNotNull())
-    counts = c.groupBy("feed", "code").agg(F.count(F.lit(1)).alias("lines_est"))
+    # More than k are taken from the sketch, so that codes with equal counts are ranked by name.
+    top = c.groupBy("feed").agg(F.expr(f"approx_top_k(code, {50 * k}, {TRACKED_CODES})").alias("top"))
     w = Window.partitionBy("feed").orderBy(F.col("lines_est").desc(), F.col("code").asc())
     return (
-        counts.withColumn("rank", F.row_number().over(w))
+        top.select("feed", F.inline("top").alias("code", "lines_est"))
+        .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
         .select("feed", F.col("rank").cast("int"), "code", "lines_est")
     )
