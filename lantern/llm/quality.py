@@ -15,13 +15,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lantern.llm.words import text_bytes, word_hashes
+from lantern.llm.words import small_batches, text_bytes, word_hashes
 from lantern.sources.scratch import Scratch
 
 # Labelled documents to learn from and further ones to exchange labels on, about.
@@ -81,25 +81,22 @@ def metadata_features(docs: DataFrame) -> F.Column:
     return F.array(bucket(have("source"), 0, 768), bucket(have("lang"), 768, 192), 960 + size)
 
 
-def _fit(rows: DataFrame, view: str, more: DataFrame | None) -> tuple[np.ndarray, float]:
-    known = rows.where("use = 'learn'").select(F.col(view).alias("features"), "label")
+def _fit(rows: DataFrame, view: str, more: DataFrame | None) -> LogisticRegressionModel:
+    known = rows.where("use = 'learn'").select(view, "label")
     if more is not None:
-        known = known.unionByName(rows.join(more, "doc_id").select(F.col(view).alias("features"), F.col("given").alias("label")))
-    model = LogisticRegression(maxIter=80, regParam=2e-5, standardization=False).fit(known)
-    return model.coefficients.toArray(), float(model.intercept)
-
+        known = known.unionByName(rows.join(more, "doc_id").select(view, F.col("given").alias("label")))
+    return LogisticRegression(
+        featuresCol=view, rawPredictionCol=f"{view}_margins", probabilityCol="", predictionCol="", maxIter=80, regParam=2e-5, standardization=False
+    ).fit(known)
 
-def _margins(rows: DataFrame, text: tuple[np.ndarray, float], meta: tuple[np.ndarray, float]) -> DataFrame:
-    def margin(model):
-        weights, offset = model
 
-        @F.udf("double")
-        def of(v):
-            return float(weights[v.indices] @ v.values + offset)
+def _weights(model: LogisticRegressionModel) -> tuple[np.ndarray, float]:
+    return model.coefficients.toArray(), float(model.intercept)
 
-        return of
 
-    return rows.select("doc_id", "label", "use", margin(text)("text_view").alias("text"), margin(meta)("meta_view").alias("meta"))
+def _margins(rows: DataFrame, text: LogisticRegressionModel, meta: LogisticRegressionModel) -> DataFrame:
+    margin = lambda view: vector_to_array(f"{view}_margins")[1]
+    return meta.transform(text.transform(rows)).select("doc_id", "label", "use", margin("text_view").alias("text"), margin("meta_view").alias("meta"))
 
 
 def train(docs: DataFrame, labels: DataFrame):
@@ -135,9 +132,8 @@ def train(docs: DataFrame, labels: DataFrame):
             from_text, from_meta = sure("text"), sure("meta")
         held = _margins(rows.where("use = 'calibrate'"), text, meta).select(array_to_vector(F.array("text", "meta")).alias("features"), "label")
         if held.select("label").distinct().count() < 2:
-            return text, meta, np.array([1.0, 0.0]), 0.0
-        joint = LogisticRegression(regParam=1e-3).fit(held)
-        return text, meta, joint.coefficients.toArray(), float(joint.intercept)
+            return _weights(text), _weights(meta), np.array([1.0, 0.0]), 0.0
+        return _weights(text), _weights(meta), *_weights(LogisticRegression(regParam=1e-3).fit(held))
     finally:
         rows.unpersist()
         scratch.drop("views")
@@ -160,15 +156,17 @@ def score_quality(docs: DataFrame, labels: DataFrame) -> DataFrame:
         return rows.select("doc_id", F.lit(0.5).alias("score"), F.lit(True).alias("kept"))
     (text_weights, text_offset), (meta_weights, meta_offset), joint, offset = models
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series, meta: pd.Series) -> pd.Series:
-        margins = np.zeros(len(texts))
-        for at, n, rows, features, values in text_view(pa.array(texts, pa.string())):
-            margins[at : at + n] = np.bincount(rows, values * text_weights[features], minlength=n)
-        other = np.array([meta_weights[m].sum() for m in meta])
-        return pd.Series(1 / (1 + np.exp(-(joint[0] * (margins + text_offset) + joint[1] * (other + meta_offset) + offset))))
-
-    return rows.select("doc_id", score("text", "meta").alias("score")).withColumn("kept", F.col("score") >= 0.5)
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            margins = np.zeros(batch.num_rows)
+            for at, n, texts, features, values in text_view(batch.column("text")):
+                margins[at : at + n] = np.bincount(texts, values * text_weights[features], minlength=n)
+            other = meta_weights[batch.column("meta").flatten().to_numpy().reshape(batch.num_rows, -1)].sum(axis=1)
+            chance = 1 / (1 + np.exp(-(joint[0] * (margins + text_offset) + joint[1] * (other + meta_offset) + offset)))
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(chance)], names=["doc_id", "score"])
+
+    scored = rows.mapInArrow(score, rows.select("doc_id").schema.add("score", "double"))
+    return scored.withColumn("kept", F.col("score") >= 0.5)
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
