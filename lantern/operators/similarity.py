@@ -15,6 +15,8 @@
 * Keys whose score bound falls below a floor already proven for the seed
   (k other items at or above some bound) are skipped. An item that shares
   only common tokens scores exactly its own key's bound, so it is never lost.
+* The few items with very many common tokens skip the index: each is paired
+  with all items that share a token with it.
 * Candidates are scored exactly from the full token sets and ranked by score,
   then name.
 
@@ -34,9 +36,9 @@ from lantern.operators.positions import add_row_index
 # the lowest frequency still treated as rare.
 PAIR_BUDGET_PER_OCCURRENCE = 10
 MIN_RARE_LIMIT = 50
-# A film has at most three actors, a director, a year and its genre words, so an
-# item rarely holds more common tokens than this; 2^16 subsets is the hard ceiling.
-MAX_COMMON_TOKENS = 16
+# Items with more common tokens than this stay out of the subset index, which has
+# 2^n keys for n tokens; they are compared with every item they share a token with.
+MAX_COMMON_TOKENS = 12
 
 
 def non_empty_subsets(common: Column) -> Column:
@@ -107,16 +109,14 @@ def top_k_cosine(
     )
 
     # Candidates through common tokens: the (subset, size) index.
-    common_of = (
-        incidence.join(broadcast_if_small(common), "tok")
-        .groupBy("item")
-        .agg(F.array_sort(F.collect_list("tok")).alias("common"))
-    )
-    too_many = common_of.where(F.size("common") > MAX_COMMON_TOKENS).limit(1).count()
-    if too_many:
-        raise ValueError(
-            f"an item holds more than {MAX_COMMON_TOKENS} common tokens; raise rare_limit"
-        )
+    common_inc = incidence.join(broadcast_if_small(common), "tok")
+    common_of = common_inc.groupBy("item").agg(F.array_sort(F.collect_list("tok")).alias("common"))
+    dense = common_of.where(F.size("common") > MAX_COMMON_TOKENS).select(F.col("item").alias("dense"), F.explode("common").alias("tok"))
+    common_of = common_of.where(F.size("common") <= MAX_COMMON_TOKENS)
+    with_dense = dense.join(common_inc, "tok").where(F.col("dense") != F.col("item"))
+    via_dense = with_dense.select(F.col("dense").alias("seed"), F.col("item").alias("neighbor")).unionByName(
+        with_dense.select(F.col("item").alias("seed"), F.col("dense").alias("neighbor"))
+    )
     keyed = common_of.join(base.select("item", "n"), "item").select(
         "item", "n", F.explode(F.transform(non_empty_subsets(F.col("common")), lambda x: F.array_join(x, "\u0001"))).alias("key")
     )
@@ -157,7 +157,7 @@ def top_k_cosine(
         "seed", F.col("item").alias("neighbor")
     )
 
-    pairs = via_rare.unionByName(via_common).distinct()
+    pairs = via_rare.unionByName(via_common).unionByName(via_dense).distinct()
     a = base.select(F.col("item").alias("seed"), F.col("toks").alias("ta"), F.col("n").alias("na"))
     b = base.select(F.col("item").alias("neighbor"), F.col("toks").alias("tb"), F.col("n").alias("nb"))
     scored = (

@@ -22,7 +22,6 @@ from lantern.sources.sinks import publish_table, read_published
 from lantern.sources.tables import Tables
 
 RECOMMENDATIONS = 10
-CANDIDATES = 30
 # Naive Bayes smoothing and the share of labelled rows held out for evaluation.
 SMOOTHING = 1.0
 HOLDOUT_PERCENT = 20
@@ -38,43 +37,84 @@ def fit_idf(items: DataFrame) -> DataFrame:
     return df.select("tok", F.log((F.lit(n) + 1) / (F.col("count") + 1)).alias("idf"))
 
 
-def weighted_cosine(pairs: DataFrame, items: DataFrame, idf: DataFrame) -> DataFrame:
-    """Exact TF-IDF cosine for ``(seed, neighbor)`` pairs of binary token sets."""
-    inc = items.select(F.col("movie_title").alias("item"), F.explode(F.array_distinct("tokens")).alias("tok")).join(
-        idf, "tok"
-    )
+def weighted_tokens(items: DataFrame, idf: DataFrame) -> DataFrame:
+    """``(item, tok, idf, norm)``: each film's distinct tokens with their weight and the length of the film's vector."""
+    inc = items.select(F.col("movie_title").alias("item"), F.explode(F.array_distinct("tokens")).alias("tok")).join(idf, "tok")
     norms = inc.groupBy("item").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("norm"))
-    a = inc.select(F.col("item").alias("seed"), "tok", "idf")
-    b = inc.select(F.col("item").alias("neighbor"), "tok")
-    dots = pairs.join(a, "seed").join(b, ["neighbor", "tok"]).groupBy("seed", "neighbor").agg(
-        F.sum(F.col("idf") * F.col("idf")).alias("dot")
-    )
-    na = norms.select(F.col("item").alias("seed"), F.col("norm").alias("na"))
-    nb = norms.select(F.col("item").alias("neighbor"), F.col("norm").alias("nb"))
-    return dots.join(na, "seed").join(nb, "neighbor").select(
-        "seed", "neighbor", F.when(F.col("na") * F.col("nb") > 0, F.col("dot") / (F.col("na") * F.col("nb"))).otherwise(0.0).alias("score")
-    )
+    return inc.join(norms.where(F.col("norm") > 0), "item").select("item", "tok", "idf", "norm")
 
 
-def film_recommender(spark: SparkSession, root: str) -> DataFrame:
-    """Ten recommendations per catalog film, ranked by TF-IDF cosine of their tokens.
+def weighted_cosine(seeds: DataFrame, weights: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
+    """TF-IDF cosine of ``seeds`` with the films in ``pairs``, or with every film that shares a token."""
+    a = seeds.select(F.col("item").alias("seed"), "tok", F.col("norm").alias("na"))
+    b = weights.select(F.col("item").alias("neighbor"), "tok", "idf", F.col("norm").alias("nb"))
+    if pairs is None:
+        both = b.join(broadcast_if_small(a), "tok").where(F.col("seed") != F.col("neighbor"))
+    else:
+        both = pairs.join(a, "seed").join(b, ["neighbor", "tok"])
+    dot = F.sum(F.col("idf") * F.col("idf"))
+    return both.groupBy("seed", "neighbor").agg((dot / (F.first("na") * F.first("nb"))).alias("score")).where(F.col("score") > 0)
 
-    The fitted IDF table is published as the model. Candidates are each film's
-    30 best neighbours by plain token overlap (the exact index of
-    ``top_k_cosine``), re-ranked with the learned weights.
+
+def telling_tokens(weights: DataFrame, scored: DataFrame, k: int) -> DataFrame:
+    """``(seed, tok)``: tokens of which a film must share one to be among the seed's ``k`` best.
+
+    ``scored`` holds some neighbours of each seed, so its k-th best score is a
+    floor. A film that shares only the tokens of least weight scores at most the
+    length of that part of the seed's vector over the whole length. Tokens are
+    left out as long as this stays below the floor.
     """
+    by_score = Window.partitionBy("seed").orderBy(F.col("score").desc())
+    floors = scored.withColumn("r", F.row_number().over(by_score)).where(F.col("r") == k).select(F.col("seed").alias("item"), F.col("score").alias("floor"))
+    lightest_first = Window.partitionBy("item").orderBy("idf", "tok").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    reach = F.sqrt(F.sum(F.col("idf") * F.col("idf")).over(lightest_first)) / F.col("norm")
+    return (
+        weights.withColumn("reach", reach)
+        .join(floors, "item", "left")
+        .where(F.col("reach") >= F.coalesce("floor", F.lit(0.0)) - F.lit(1e-9))
+        .select(F.col("item").alias("seed"), "tok")
+    )
+
+
+def best_neighbors(scored: DataFrame, k: int) -> DataFrame:
+    # Sums of equal terms may differ in the last digits with their order; ties go by title.
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.round("score", 12).desc(), F.col("neighbor").asc()))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select(
+        F.col("seed").alias("seed_title"), F.col("rank").cast("int"), F.col("neighbor").alias("neighbor_title"), "score"
+    )
+
+
+def _fitted(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The catalog's films with their tokens, and the weights of these tokens; the IDF table is published as the model."""
     ensure_checkpoint_dir(spark)
     c = build_catalog(spark, root)
     items = c.select("movie_title", film_tokens(c).alias("tokens")).checkpoint()
     model_dir = f"{storage_root(spark, root)}/recommender_idf"
     publish_table(fit_idf(items), model_dir)
-    idf = read_published(spark, model_dir)
-    candidates = top_k_cosine(items, "movie_title", "tokens", CANDIDATES).select("seed", "neighbor")
-    scored = weighted_cosine(candidates, items, idf).where(F.col("score") > 0)
-    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.col("score").desc(), F.col("neighbor").asc()))
-    return scored.withColumn("rank", rank).where(F.col("rank") <= RECOMMENDATIONS).select(
-        F.col("seed").alias("seed_title"), F.col("rank").cast("int"), F.col("neighbor").alias("neighbor_title"), "score"
-    )
+    return items, weighted_tokens(items, read_published(spark, model_dir)).checkpoint()
+
+
+def rank_all(items: DataFrame, weights: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
+    """The ``k`` films of highest TF-IDF cosine for each film, exactly.
+
+    The best neighbours by plain token overlap give each film a floor, and
+    only films that share one of its telling tokens are scored after that.
+    """
+    near = top_k_cosine(items, "movie_title", "tokens", k).select("seed", "neighbor")
+    telling = telling_tokens(weights, weighted_cosine(weights, weights, near), k)
+    pairs = telling.join(weights.select(F.col("item").alias("neighbor"), "tok"), "tok").where(F.col("seed") != F.col("neighbor"))
+    return best_neighbors(weighted_cosine(weights, weights, pairs.select("seed", "neighbor").distinct()), k)
+
+
+def film_recommender(spark: SparkSession, root: str) -> DataFrame:
+    """Ten recommendations per catalog film, ranked by TF-IDF cosine of their tokens."""
+    return rank_all(*_fitted(spark, root))
+
+
+def recommend_for(spark: SparkSession, root: str, titles: list[str], k: int = RECOMMENDATIONS) -> DataFrame:
+    """Recommendations for the named films only; a title that the catalog lacks gives no row."""
+    _, weights = _fitted(spark, root)
+    return best_neighbors(weighted_cosine(weights.where(F.col("item").isin(titles)), weights), k)
 
 
 # ---------------------------------------------------------------- genre tagger
