@@ -251,5 +251,9 @@ def genre_tagger(spark: SparkSession, root: str) -> DataFrame:
     publish_table(fit_genre_model(rows.where(F.size("labels") > 0)), model_dir)
     model = read_published(spark, model_dir)
     missing = rows.where(F.size("labels") == 0)
-    pred = predict_genres(missing, model)
-    return missing.select("row_ref", "movie_title").join(pred, "row_ref", "left")
+    found = missing.select("row_ref", "movie_title").join(predict_genres(missing, model), "row_ref", "left")
+    usual = model.where(F.col("tok").isNull()).orderBy(F.desc("weight"), "genre").first()
+    if usual is None:
+        return found
+    # Films without any known token get the most common genre.
+    return found.fillna({"predicted_genres": usual["genre"], "top_genre": usual["genre"], "confidence": usual["weight"]})
