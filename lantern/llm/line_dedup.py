@@ -1,9 +1,14 @@
 """Line deduplication: a line goes when an earlier line equals it or lies within a few edits of it.
 
-Two lines within t edits agree exactly in at least one of t + 1 segments of the
-shorter one, shifted by t places at most. Each distinct line is posted under the
-hashes of its own segments, together with its length, and probes the few
-substrings that could match a segment of a line of its length or up to t less.
+The longer a line, the more edits it may be away, so that a changed word counts
+as a repeat. Such lines meet by what a change leaves whole: their two ends, and
+stretches of words cut where the words themselves say so.
+
+With a fixed number of edits, lines meet by segments instead. Two lines within t
+edits agree exactly in at least one of t + 1 segments of the shorter one, shifted
+by t places at most. Each distinct line is posted under the hashes of its own
+segments, together with its length, and probes the few substrings that could
+match a segment of a line of its length or up to t less.
 Lines that meet are compared with a banded edit distance. Long texts are read
 where they lie; only hashes and positions move between executors.
 
@@ -12,6 +17,8 @@ Everything here is a DataFrame operation.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +27,13 @@ from lantern.sources.scratch import Scratch
 
 # Shorter lines, such as headings, closing words and list marks, repeat by chance.
 LEAST_CHARS = 24
-EDITS = 1
+# A line may be one edit per so many characters away from an earlier one.
+CHARS_PER_EDIT = 10
+# From this length on the edits grow with its square root, as comparing costs length times edits.
+LONG_LINE = 400
+# Runs of words by which a line is looked up.
+RUNS = 8
+_STEP = 1.12
 _ROW = 1 << 31
 
 
@@ -52,23 +65,59 @@ def _probe_keys(line: Column, length: Column, edits: int) -> Column:
     return F.array(*keys)
 
 
-def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int = LEAST_CHARS) -> DataFrame:
+def allowed_edits(length: Column) -> Column:
+    """Edits by which a line of this length may differ from an earlier one."""
+    long = F.sqrt(length * F.lit(LONG_LINE)) / CHARS_PER_EDIT
+    return F.greatest(F.lit(1), F.floor(F.least(length / CHARS_PER_EDIT, long)).cast("int"))
+
+
+def _kept_keys(line: Column, length: Column) -> Column:
+    """Keys that lines share if one changed stretch, or several with a run of words between them, tells them apart.
+
+    One stretch of a tenth leaves six tenths at the start, six at the end, or three at both. Lengths are
+    rounded down to steps, and each line takes two of them, as its neighbour may lie a step lower.
+    """
+    keys = []
+    for lower in range(2):
+        step = F.floor(F.log(length) / math.log(_STEP)) - lower
+        most = F.floor(F.pow(F.lit(_STEP), step) * 0.58).cast("int")
+        half = F.floor(most / 2).cast("int")
+        start, end = F.substring(line, F.lit(1), half), F.substring(line, length - half + 1, half)
+        keys += [
+            F.xxhash64(F.substring(line, F.lit(1), most), step, F.lit("start")),
+            F.xxhash64(F.substring(line, length - most + 1, most), step, F.lit("end")),
+            F.xxhash64(start, end, step, F.lit("both")),
+        ]
+    # About every sixth word closes a run, wherever it stands.
+    marked = F.transform(F.split(line, " "), lambda w: F.when(F.pmod(F.hash(w), F.lit(6)) == 0, F.concat(w, F.lit("\n"))).otherwise(w))
+    runs = F.filter(F.split(F.array_join(marked, " "), "\n"), lambda run: F.length(run) >= LEAST_CHARS)
+    # Lines that share most runs share one of the lowest hashes; a key for every run would copy long lines too often.
+    return F.concat(F.array(*keys), F.slice(F.array_sort(F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))), 1, RUNS))
+
+
+def drop_repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``docs`` without repeated lines, plus ``n_lines`` and ``n_removed``.
 
     ``docs`` has a unique, non-null ``doc_id`` and a ``text``; all columns stay, but older ones named
     ``n_lines`` or ``n_removed`` are replaced. Lines are cut at line feeds and ordered by ``doc_id`` and
     place. A line of at least ``least_chars`` characters goes if an earlier one equals it or lies within
-    ``edits`` edits of it; shorter ones stay. A text that loses all its lines becomes empty, a null stays
+    ``edits`` edits of it; shorter ones stay. Without ``edits`` their number grows with the line
+    (``allowed_edits`` of the shorter one): any single edit or changed stretch of that size is found, and
+    several changes if they leave one of the ``RUNS`` runs of words whole. A text that loses all its lines becomes empty, a null stays
     null with no lines, and an empty table stays empty.
     """
     docs = docs.drop("n_lines", "n_removed")
     scratch = Scratch(docs.sparkSession, "line-dedup")
     cut = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where(F.length("line") >= least_chars)
     length = F.length("line")
+    if edits is None:
+        own, probes = _kept_keys(F.col("line"), length), F.array().cast("array<bigint>")
+    else:
+        own, probes = _own_keys(F.col("line"), length, edits), _probe_keys(F.col("line"), length, edits)
     lines = scratch.keep(
         cut.select(
             "doc_id", "place", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line", length).alias("h2"),
-            _own_keys(F.col("line"), length, edits).alias("own"), _probe_keys(F.col("line"), length, edits).alias("probes"),
+            own.alias("own"), probes.alias("probes"),
         ),
         "lines",
     )
@@ -83,8 +132,8 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int =
     unique = lines.join(
         firsts.select(F.col("first_doc").alias("doc_id"), F.col("first_place").alias("place")), ["doc_id", "place"], "left_semi"
     )
-    posts = unique.select("doc_id", "place", "h1", F.posexplode(F.concat("own", "probes")).alias("n", "key")).select(
-        "doc_id", "place", "h1", "key", (F.col("n") <= edits).alias("own")
+    posts = unique.select("doc_id", "place", "h1", F.size("own").alias("n_own"), F.posexplode(F.concat("own", "probes")).alias("n", "key")).select(
+        "doc_id", "place", "h1", "key", (F.col("n") < F.col("n_own")).alias("own")
     )
     met = posts.groupBy("key").agg(F.min("h1").alias("low"), F.max("h1").alias("high")).where("low <> high").select("key")
     posts = scratch.keep(posts.join(met, "key").select("key", "own", "doc_id", "place"), "posts")
@@ -99,8 +148,10 @@ def drop_repeated_lines(docs: DataFrame, edits: int = EDITS, least_chars: int =
     later = posts.alias("b")
     other = posts.select(*[F.col(c).alias(f"a_{c}") for c in posts.columns])
     earlier = (F.col("a_doc_id") < F.col("b.doc_id")) | ((F.col("a_doc_id") == F.col("b.doc_id")) & (F.col("a_place") < F.col("b.place")))
-    alike = F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b.parity"))) <= 2 * edits
-    within = F.levenshtein("a_line", "b.line", edits) >= 0
+    a_length, b_length = F.length("a_line"), F.length("b.line")
+    limit = allowed_edits(F.least(a_length, b_length)) if edits is None else F.lit(edits)
+    alike = (F.abs(a_length - b_length) <= limit) & (F.bit_count(F.col("a_parity").bitwiseXOR(F.col("b.parity"))) <= 2 * limit)
+    within = F.call_function("levenshtein", F.col("a_line"), F.col("b.line"), limit) >= 0
     near = (
         later.join(other, (F.col("a_key") == F.col("b.key")) & (F.col("a_own") | F.col("b.own")) & earlier & alike & within, "left_semi")
         .select(F.col("doc_id").alias("first_doc"), F.col("place").alias("first_place"), F.lit(True).alias("near"))

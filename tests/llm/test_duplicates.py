@@ -114,6 +114,17 @@ def test_lines_match_comparison_with_all_earlier_lines(docs, edits):
         assert found[i].removed == "r"
 
 
+def test_a_changed_word_in_a_long_line_is_a_repeat(spark):
+    # Made-up lines.
+    words = [f"word{k * k}" for k in range(40)]
+    changed = [" ".join(words[:k] + ["different"] + words[k + 1 :]) for k in range(40)]
+    two = " ".join(["different", *words[1:-1], "different"])
+    other = " ".join(words[:20] + [f"new{k}" for k in range(20)])
+    texts = [" ".join(words), *changed, two, other, "the cat sat on the warm mat by the door", "the cat sat on the warm rug by the door"]
+    found = drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    assert [r.text for r in sorted(found, key=lambda r: r.doc_id) if r.text] == [texts[0], other, texts[-2]]
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert near_duplicate_groups(none).collect() == find_repeated_strings(none).collect() == drop_repeated_lines(none).collect() == []
