@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from lantern.operators.joins import broadcast_if_small
 from lantern.sources.scratch import Scratch
 
-# Shorter lines, such as headings, closing words and list marks, repeat by chance.
+# Shorter lines go only if an earlier one equals them, as a few edits can make any other word of them.
 LEAST_CHARS = 24
 # A line may be one edit per so many characters away from an earlier one.
 CHARS_PER_EDIT = 10
@@ -95,20 +95,26 @@ def _kept_keys(line: Column, length: Column) -> Column:
     return F.concat(F.array(*keys), F.slice(F.array_sort(F.array_distinct(F.transform(runs, lambda run: F.xxhash64(run)))), 1, RUNS))
 
 
+def _counts(line: Column, least_chars: int) -> Column:
+    """Whether a line can be a repeat of its own; blank lines, brackets and list marks belong to the lines around them."""
+    return (F.length(line) >= least_chars) | line.rlike(r"[\p{L}\p{N}]")
+
+
 def drop_repeated_lines(docs: DataFrame, edits: int | None = None, least_chars: int = LEAST_CHARS) -> DataFrame:
     """``docs`` without repeated lines, plus ``n_lines`` and ``n_removed``.
 
     ``docs`` has a unique, non-null ``doc_id`` and a ``text``; all columns stay, but older ones named
     ``n_lines`` or ``n_removed`` are replaced. Lines are cut at line feeds and ordered by ``doc_id`` and
     place. A line of at least ``least_chars`` characters goes if an earlier one equals it or lies within
-    ``edits`` edits of it; shorter ones stay. Without ``edits`` their number grows with the line
+    ``edits`` edits of it; a shorter one goes if it has a letter or digit and an earlier one equals it.
+    Blank lines and mere marks go when nothing else is left of their text. Without ``edits`` their number grows with the line
     (``allowed_edits`` of the shorter one): any single edit or changed stretch of that size is found, and
     several changes if they leave one of the ``RUNS`` runs of words whole. A text that loses all its lines becomes empty, a null stays
     null with no lines, and an empty table stays empty.
     """
     docs = docs.drop("n_lines", "n_removed")
     scratch = Scratch(docs.sparkSession, "line-dedup")
-    cut = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where(F.length("line") >= least_chars)
+    cut = docs.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("place", "line")).where(_counts(F.col("line"), least_chars))
     length = F.length("line")
     if edits is None:
         own, probes = _kept_keys(F.col("line"), length), F.array().cast("array<bigint>")
@@ -117,7 +123,7 @@ def drop_repeated_lines(docs: DataFrame, edits: int | None = None, least_chars:
     lines = scratch.keep(
         cut.select(
             "doc_id", "place", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line", length).alias("h2"),
-            own.alias("own"), probes.alias("probes"),
+            *[F.when(length >= least_chars, keys).otherwise(F.array().cast("array<bigint>")).alias(name) for name, keys in (("own", own), ("probes", probes))],
         ),
         "lines",
     )
@@ -169,12 +175,13 @@ def drop_repeated_lines(docs: DataFrame, edits: int | None = None, least_chars:
     # The document's own columns stay apart from those added here, whatever their names.
     own, gone = F.col("d.text"), F.col("r.removed")
     parts = F.split(own, "\n", -1)
-    left = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), gone)
-    text = F.when(gone.isNull(), own).otherwise(F.array_join(F.transform(left, lambda k: F.get(parts, k)), "\n"))
+    nothing_left = F.size(gone) == F.size(F.filter(parts, lambda line: _counts(line, least_chars)))
+    left = F.filter(parts, lambda line, place: ~F.array_contains(gone, place))
+    text = F.when(gone.isNull(), own).when(nothing_left, "").otherwise(F.array_join(left, "\n"))
     return docs.alias("d").join(broadcast_if_small(removed).alias("r"), F.col("d.doc_id") == F.col("r.doc_id"), "left").select(
         *[text.alias(c) if c == "text" else F.col(f"d.`{c}`") for c in docs.columns],
         F.coalesce(F.size(parts), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size(gone), F.lit(0)).alias("n_removed"),
+        F.when(gone.isNull(), 0).when(nothing_left, F.size(parts)).otherwise(F.size(gone)).alias("n_removed"),
     )
 
 

@@ -125,6 +125,15 @@ def test_a_changed_word_in_a_long_line_is_a_repeat(spark):
     assert [r.text for r in sorted(found, key=lambda r: r.doc_id) if r.text] == [texts[0], other, texts[-2]]
 
 
+def test_a_copied_document_leaves_no_short_lines(spark):
+    # Made-up texts.
+    text = "Heading\n\nA first line that is long enough to be compared.\n* \nThe end."
+    fresh = "Another\n\nSome quite different words stand in this line here.\n* \n"
+    docs = [(1, text), (2, text), (3, fresh + "The end."), (4, "The end."), (5, "\n*"), (6, None)]
+    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in drop_repeated_lines(spark.createDataFrame(docs, "doc_id bigint, text string")).collect()}
+    assert found == {1: (text, 5, 0), 2: ("", 5, 5), 3: (fresh[:-1], 5, 1), 4: ("", 1, 1), 5: ("\n*", 2, 0), 6: (None, 0, 0)}
+
+
 def test_empty_tables(docs):
     none = docs.where("false")
     assert near_duplicate_groups(none).collect() == find_repeated_strings(none).collect() == drop_repeated_lines(none).collect() == []
