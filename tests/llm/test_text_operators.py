@@ -67,6 +67,20 @@ def test_fixed_patterns_match_their_expressions(spark):
         assert {s for *_, s in spans} <= set(found[i].spans.split(",")) | {""}
 
 
+def test_named_secrets_are_reported(spark):
+    # Invented keys among plain words and numbers.
+    lines = ['token = "{}"', "api_key: '{}'", '"password": "{}"', "secret={}"]
+    texts = [f"Some words on page {k} of {k * 7}, item no. a{k}b{k}c{k}. " + lines[k % 4].format(hashlib.md5(str(k).encode()).hexdigest()) + " and more" for k in range(80)]
+    texts += [f"Mail k{k}@example.com about part x{k}-{k * 31}-b today" for k in range(80)]
+    for some in (texts, texts[:1]):
+        found = find_personal_data(spark.createDataFrame(list(enumerate(some)), "doc_id bigint, text string")).collect()
+        for r in found:
+            if r.doc_id < 80:
+                at = some[r.doc_id].index(hashlib.md5(str(r.doc_id).encode()).hexdigest())
+                spans = [s.split(":") for s in r.spans.split(",") if s]
+                assert any(kind == "secret" and int(a) <= at and at + 32 <= int(b) for kind, a, b in spans), some[r.doc_id]
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
     odd = spark.createDataFrame([(-1, None, "en"), (-2, "", None), (-3, "12 !?", "fr")], "doc_id bigint, text string, lang string")
