@@ -77,9 +77,13 @@ def top_k_cosine(
     tokens: str,
     k: int = 10,
     rare_limit: int | None = None,
+    seeds: DataFrame | None = None,
 ) -> DataFrame:
     """``(seed, rank, neighbor, score)`` for every item with a positive-score neighbour.
 
+    With ``seeds``, a frame of distinct names in its first column, only these items
+    get neighbours; every item can still be one.
+
     ``items`` holds one row per item: a unique ``name`` and an array of
     ``tokens`` (duplicates are ignored). ``rare_limit`` only trades the rare
     pass against the subset index; the result is the same for any value.
@@ -93,6 +97,11 @@ def top_k_cosine(
     names = base.select("item", "name")
     base = base.select("item", "toks", "n")
     incidence = base.select("item", F.explode("toks").alias("tok"))
+    asked = None if seeds is None else names.join(broadcast_if_small(seeds.select(F.col(seeds.columns[0]).alias("name"))), "name", "left_semi").select("item")
+
+    def of_seeds(rows: DataFrame, column: str = "item") -> DataFrame:
+        return rows if asked is None else rows.join(broadcast_if_small(asked.withColumnRenamed("item", column)), column, "left_semi")
+
     df = incidence.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
     if rare_limit is None:
         rare_limit = choose_rare_limit(df)
@@ -102,7 +111,7 @@ def top_k_cosine(
     # Candidates through rare tokens: all pairs inside each bounded token group.
     rare_inc = incidence.join(rare, "tok")
     via_rare = (
-        rare_inc.alias("a")
+        of_seeds(rare_inc).alias("a")
         .join(rare_inc.alias("b"), "tok")
         .where(F.col("a.item") != F.col("b.item"))
         .select(F.col("a.item").alias("seed"), F.col("b.item").alias("neighbor"))
@@ -114,8 +123,11 @@ def top_k_cosine(
     dense = common_of.where(F.size("common") > MAX_COMMON_TOKENS).select(F.col("item").alias("dense"), F.explode("common").alias("tok"))
     common_of = common_of.where(F.size("common") <= MAX_COMMON_TOKENS)
     with_dense = dense.join(common_inc, "tok").where(F.col("dense") != F.col("item"))
-    via_dense = with_dense.select(F.col("dense").alias("seed"), F.col("item").alias("neighbor")).unionByName(
-        with_dense.select(F.col("item").alias("seed"), F.col("dense").alias("neighbor"))
+    via_dense = of_seeds(
+        with_dense.select(F.col("dense").alias("seed"), F.col("item").alias("neighbor")).unionByName(
+            with_dense.select(F.col("item").alias("seed"), F.col("dense").alias("neighbor"))
+        ),
+        "seed",
     )
     keyed = common_of.join(base.select("item", "n"), "item").select(
         "item", "n", F.explode(F.transform(non_empty_subsets(F.col("common")), lambda x: F.array_join(x, "\u0001"))).alias("key")
@@ -129,10 +141,10 @@ def top_k_cosine(
     # items, each scoring at least bound = |S| / sqrt(|A| s). Walking them by
     # bound, the first point where k other items are covered proves a floor
     # on the seed's k-th best score; keys below the best floor are skipped.
-    seeds = keyed.select(
+    seed_keys = of_seeds(keyed).select(
         F.col("item").alias("seed"), F.col("n").alias("seed_n"), "key", F.size(F.split("key", "\u0001")).alias("shared")
     )
-    reach = seeds.join(sizes, "key").select(
+    reach = seed_keys.join(sizes, "key").select(
         "seed",
         "key",
         "n",
@@ -160,17 +172,16 @@ def top_k_cosine(
     pairs = via_rare.unionByName(via_common).unionByName(via_dense).distinct()
     a = base.select(F.col("item").alias("seed"), F.col("toks").alias("ta"), F.col("n").alias("na"))
     b = base.select(F.col("item").alias("neighbor"), F.col("toks").alias("tb"), F.col("n").alias("nb"))
+    shared = F.col("shared")
     scored = (
         pairs.join(a, "seed")
         .join(b, "neighbor")
-        .select(
-            "seed",
-            "neighbor",
-            (F.size(F.array_intersect("ta", "tb")) / F.sqrt(F.col("na") * F.col("nb"))).alias("score"),
-        )
-        .where(F.col("score") > 0)
-    )
-    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.col("score").desc(), F.col("neighbor").asc()))
+        .select("seed", "neighbor", "na", "nb", F.size(F.array_intersect("ta", "tb")).alias("shared"))
+        .where(shared > 0)
+        .select("seed", "neighbor", (shared / F.sqrt(F.col("na") * F.col("nb"))).alias("score"), (shared * shared / F.col("nb")).alias("order"))
+    )
+    # Equal scores may differ in their last digit; for one seed, the ratio of whole numbers orders them exactly.
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.col("order").desc(), F.col("neighbor").asc()))
     top = scored.withColumn("rank", rank).where(F.col("rank") <= k)
     seed_names = names.select(F.col("item").alias("seed"), F.col("name").alias("seed_name"))
     neighbor_names = names.select(F.col("item").alias("neighbor"), F.col("name").alias("neighbor_name"))

@@ -296,8 +296,8 @@ def complete_rows(candidates: DataFrame) -> DataFrame:
     return candidates.dropna(how="any", subset=list(CATALOG_COLUMNS))
 
 
-def consolidate(candidates: DataFrame) -> DataFrame:
-    """One row per title: best source precedence, then last in source order.
+def winning_rows(candidates: DataFrame) -> DataFrame:
+    """Per title, the row ``w`` that stands for it: best source precedence, then last in source order.
 
     Implemented as a ``min`` over an ordering struct, which aggregates map-side:
     a title repeated across millions of rows is reduced before the shuffle.
@@ -316,9 +316,23 @@ def consolidate(candidates: DataFrame) -> DataFrame:
             F.col("source"),
         ).alias("w"),
     )
-    best = ordered.groupBy("movie_title").agg(F.min("w").alias("w"))
-    return best.select("movie_title", *[F.col(f"w.{c}").alias(c) for c in CATALOG_COLUMNS[1:]], F.col("w.source").alias("source"))
+    return ordered.groupBy("movie_title").agg(F.min("w").alias("w"))
+
+
+def consolidate(candidates: DataFrame) -> DataFrame:
+    """One row per title, from the source row that wins it."""
+    return winning_rows(candidates).select("movie_title", *[F.col(f"w.{c}").alias(c) for c in CATALOG_COLUMNS[1:]], F.col("w.source").alias("source"))
 
 
 def build_catalog(spark: SparkSession, root: str) -> DataFrame:
     return consolidate(catalog_candidates(Tables(spark, root)))
+
+
+def rated_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog with ``rating``: the average rating in the source row that won the title; null for page films."""
+    t = Tables(spark, root)
+    ratings = t.film_metadata.select(F.lit("nested").alias("source"), (-F.col("source_row")).alias("k1"), F.col("vote_average").alias("rating")).unionByName(
+        t.flat_films.select(F.lit("flat").alias("source"), (-F.col("source_row")).alias("k1"), F.col("imdb_score").alias("rating"))
+    )
+    won = winning_rows(catalog_candidates(t)).select("movie_title", *[F.col(f"w.{c}").alias(c) for c in (*CATALOG_COLUMNS[1:], "source", "k1")])
+    return won.join(ratings, ["source", "k1"], "left").select(*CATALOG_COLUMNS, "source", "rating")

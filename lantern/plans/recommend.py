@@ -6,11 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.functions.text import BLANK, UNKNOWN
+from lantern.operators.edit_join import edit_join
 from lantern.operators.similarity import minhash_pairs, top_k_cosine
-from lantern.plans.catalog import build_catalog
+from lantern.plans.catalog import build_catalog, rated_catalog
+from lantern.sources.scratch import Scratch
+from lantern.sources.tables import Tables
 
 NEIGHBOURS = 10
 PAIR_MIN_JACCARD = 0.4
+# Edits that may lie between a mistyped name and a title.
+TYPING_ERRORS = 2
 
 
 def film_tokens(catalog: DataFrame) -> Column:
@@ -40,3 +45,38 @@ def approx_similar_pairs(spark: SparkSession, root: str) -> DataFrame:
     items = c.select("movie_title", film_tokens(c).alias("tokens"))
     pairs = minhash_pairs(items, "movie_title", "tokens", PAIR_MIN_JACCARD)
     return pairs.select(F.col("a").alias("title_a"), F.col("b").alias("title_b"), "jaccard")
+
+
+def entered_names(names: Column) -> Column:
+    """Film names as users type them: case and outer white space, no-break spaces included, don't matter."""
+    return F.regexp_replace(F.lower(names), r"(?U)^[\s\x{A0}]+|[\s\x{A0}]+\z", "")
+
+
+def recommend_for_names(catalog: DataFrame, names: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
+    """``(seed_title, rank, neighbor_title, score)`` for each entered name that equals a title of ``catalog``.
+
+    ``names`` holds names in its first column, as typed. ``catalog`` has the seven catalog columns and
+    ``rating``; films within one whole point of rating share a token, as those of one year or director do.
+    Films without a rating have no such token. Only the named films are compared with the catalog.
+    """
+    rating = F.col("rating")
+    rated = F.when(rating.isNotNull() & ~F.isnan(rating), F.array(F.concat(F.lit("r:"), F.floor(rating).cast("string")))).otherwise(F.array())
+    items = catalog.select("movie_title", F.concat(film_tokens(catalog), rated).alias("tokens"))
+    wanted = names.select(entered_names(F.col(names.columns[0])).alias("name")).distinct()
+    out = top_k_cosine(items, "movie_title", "tokens", k, seeds=wanted)
+    return out.select(F.col("seed").alias("seed_title"), "rank", F.col("neighbor").alias("neighbor_title"), "score")
+
+
+def named_film_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Ten films like each film that users searched for, by genres, people, year and rating."""
+    catalog = Scratch(spark, "recommend").keep(rated_catalog(spark, root), "catalog")
+    return recommend_for_names(catalog, Tables(spark, root).film_lookups.select("query"))
+
+
+def film_name_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Titles within two typing errors of each searched name that is no title itself."""
+    titles = Scratch(spark, "suggest").keep(build_catalog(spark, root).select("movie_title"), "titles")
+    names = Tables(spark, root).film_lookups.select(entered_names(F.col("query")).alias("name")).distinct()
+    unknown = names.join(titles, names["name"] == titles["movie_title"], "left_anti")
+    found = edit_join(unknown, titles, TYPING_ERRORS)
+    return found.select(F.col("left").alias("name"), F.col("right").alias("movie_title"), "edits")

@@ -5,10 +5,12 @@ import os
 import oracle
 import pytest
 
-from lantern.plans import catalog_jobs, catalog_reports, funnel, funnel_reports
+from lantern.plans import catalog_jobs, catalog_reports, claims_completion, eligibility_history, funnel, funnel_reports, therapy
 from lantern.plans import catalog_sql as cs
+from lantern.plans import eligibility_history_sql as hs
 from lantern.plans import funnel_reports_sql as frs
 from lantern.plans import funnel_sql as fs
+from lantern.plans import therapy_sql as ts
 from lantern.streaming import claims_stream, cohort_history
 from lantern.streaming import streaming_sql as ss
 
@@ -40,6 +42,11 @@ CASES = [
     (funnel_reports.coverage_status_changes, frs.COVERAGE_STATUS_CHANGES),
     (funnel_reports.plan_switchers, frs.PLAN_SWITCHERS),
     (funnel_reports.unmatched_opt_in_names, frs.UNMATCHED_OPT_IN_NAMES),
+    (eligibility_history.eligibility_gaps, hs.ELIGIBILITY_GAPS),
+    (therapy.therapy_episodes, ts.THERAPY_EPISODES),
+    (therapy.therapy_persistence, ts.THERAPY_PERSISTENCE),
+    (therapy.treatment_pathways, ts.TREATMENT_PATHWAYS),
+    (claims_completion.claims_completion, ts.CLAIMS_COMPLETION),
     (catalog_jobs.flat_catalog, cs.FLAT_CATALOG),
     (catalog_jobs.first_hit_genres, cs.FIRST_HIT_GENRES),
     (catalog_reports.null_profile, cs.NULL_COUNTS_PER_COLUMN),
