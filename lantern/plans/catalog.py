@@ -111,7 +111,7 @@ def decode_credits(credits: DataFrame) -> DataFrame:
 
 
 def _release_date(c: Column) -> Column:
-    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(c, "yyyy-MM-dd"))
+    return F.when(c.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def with_countries(metadata: DataFrame) -> DataFrame:
@@ -134,7 +134,7 @@ def nested_filters(metadata: DataFrame) -> list[tuple[str, Column]]:
             & (F.col("runtime") >= NESTED_MIN_RUNTIME),
         ),
         ("country", countries.isNotNull() & (us_entries == 1)),
-        ("title_id", F.col("title").isNotNull() & F.col("id").rlike(r"^[0-9]+$")),
+        ("title_id", F.col("title").isNotNull() & F.col("id").rlike(r"^[0-9]+\z")),
     ]
 
 
@@ -207,13 +207,14 @@ def lookup_genres(body: Column, empty_marker: str = "") -> Column:
 def first_hits(lookups: DataFrame) -> DataFrame:
     """Per distinct query, the hit with the smallest rank, then film id, and its genres.
 
-    When the same hit was stored more than once, a stored body is preferred
-    over a missing one.
+    When the same hit was stored more than once, a body wins over none, then
+    the one fetched last, then the text that sorts first.
 
     A map-side combined ``min`` of a struct, so a query with many rows never
     gathers them in one task.
     """
-    ranked = F.struct("hit_rank", "film_id", F.col("body").isNull().alias("no_body"), "body")
+    latest_first = F.coalesce(-F.unix_micros("fetched_at"), F.lit(2**63 - 1)).alias("age")
+    ranked = F.struct("hit_rank", "film_id", F.col("body").isNull().alias("no_body"), latest_first, "body")
     best = lookups.groupBy("query").agg(F.min(ranked).alias("best"))
     return best.select(
         "query",

@@ -84,7 +84,7 @@ FIRST_HIT_GENRES = """
 WITH best AS (
   SELECT query, film_id, body FROM (
     SELECT *, row_number() OVER (PARTITION BY query
-      ORDER BY hit_rank, film_id, body IS NULL, body) AS rn FROM film_lookups)
+      ORDER BY hit_rank, film_id, body IS NULL, fetched_at DESC NULLS LAST, body) AS rn FROM film_lookups)
   WHERE rn = 1
 ),
 g AS (

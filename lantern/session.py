@@ -67,7 +67,7 @@ def current_checkpoint_dir(spark: SparkSession) -> str | None:
 
 # Bumped whenever the on-disk layout of persisted tables or streaming state
 # changes, so new code never resumes from state written in an older layout.
-STORAGE_LAYOUT = "layout-3"
+STORAGE_LAYOUT = "layout-4"
 # Optional session setting that separates independent runs over the same input
 # (for instance timing runs); monthly production runs share the default.
 NAMESPACE_CONF = "spark.lantern.namespace"

@@ -22,6 +22,10 @@ _RAW_SCHEMA = (
 )
 
 
+# Spans are cut where browsers cut them, so that one cell can't fill a worker's memory.
+MAX_COLSPAN = 1000
+
+
 class _TableParser(HTMLParser):
     """Collects every <table> as a list of rows of (text, colspan, rowspan) cells."""
 
@@ -93,38 +97,36 @@ class _TableParser(HTMLParser):
 
 
 def layout_grid(rows: list[list[tuple[str | None, int, int]]]) -> list[list[str | None]]:
-    """Place cells on a grid honouring colspan and rowspan."""
+    """Place cells on a grid honouring colspan and rowspan; a span ends with the table."""
     grid: list[list[str | None]] = []
-    carry: dict[tuple[int, int], str | None] = {}  # (row, col) filled from above
+    above: dict[int, tuple[str | None, int]] = {}  # column: text that reaches down, and the row where it ends
     for r, row in enumerate(rows):
-        out: dict[int, str | None] = {}
+        out = {c: text for c, (text, end) in above.items() if r < end}
+        above = {c: cell for c, cell in above.items() if r + 1 < cell[1]}
         col = 0
         for text, colspan, rowspan in row:
-            while (r, col) in carry or col in out:
-                if (r, col) in carry:
-                    out[col] = carry.pop((r, col))
+            while col in out:
                 col += 1
-            for c in range(col, col + colspan):
+            for c in range(col, col + min(colspan, MAX_COLSPAN)):
                 out[c] = text
-                for rr in range(r + 1, r + rowspan):
-                    carry[(rr, c)] = text
-            col += colspan
-        for (rr, c) in [k for k in carry if k[0] == r]:
-            out[c] = carry.pop((rr, c))
+                if rowspan > 1:
+                    above[c] = (text, r + rowspan)
+            col += min(colspan, MAX_COLSPAN)
         width = max(out) + 1 if out else 0
         grid.append([out.get(c) for c in range(width)])
     return grid
 
 
-def unique_headers(names: list[str | None]) -> list[str | None]:
-    """Suffix repeated header names with '.1', '.2', ... from left to right, past names that the table has itself."""
+def unique_headers(names: list[str | None]) -> list[str]:
+    """Names of all columns: 'Unnamed: i' for an empty header in column i, and '.1', '.2', ... behind repeated ones.
+
+    Suffixes go from left to right and skip names that the table has itself.
+    """
+    names = [f"Unnamed: {i}" if n is None else n for i, n in enumerate(names)]
     seen: dict[str, int] = {}
-    used = {n for n in names if n is not None}
-    out: list[str | None] = []
+    used = set(names)
+    out: list[str] = []
     for n in names:
-        if n is None:
-            out.append(None)
-            continue
         if n in seen:
             k = seen[n]
             cand = f"{n}.{k}"
@@ -148,19 +150,10 @@ def page_table_rows(page_id: int, html: str | None):
     parser.feed(html)
     parser.close()
     for t_idx, rows in enumerate(parser.tables):
-        # A row without cells may still be filled by cells above it that span it.
-        grid = [cells for cells in layout_grid(rows) if cells]
-        if len(grid) < 2:
-            continue
-        headers = unique_headers(grid[0])
-        named = [h for h in headers if h is not None]
+        grid = layout_grid(rows)
+        headers = unique_headers(grid[0]) if grid else []
         for r_idx, cells in enumerate(grid[1:]):
-            keys, vals = [], []
-            for h, v in zip(headers, cells):
-                if h is not None:
-                    keys.append(h)
-                    vals.append(v)
-            yield page_id, t_idx, r_idx, named, keys, vals
+            yield page_id, t_idx, r_idx, headers, headers[: len(cells)], cells[: len(headers)]
 
 
 def _extract_batches(batches):

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from lantern.operators.joins import broadcast_if_small
 from lantern.plans.funnel import primary_code_sets
 from lantern.session import storage_root
-from lantern.streaming.changelog import append_changes, committed_batches, current_rows
+from lantern.streaming.changelog import append_changes, committed_batches, current_rows, keep_current, write_snapshot
 from lantern.sources.tables import SCHEMAS, Tables
 
 CLAIM_FILES = "claims*.parquet"
@@ -59,7 +59,7 @@ def unusable_reason():
         F.when(F.col("service_date").isNull(), F.lit("missing service_date"))
         .when(F.col("code").isNull(), F.lit("missing code"))
         .when(pid.isNull(), F.lit("missing patient_id"))
-        .when(~pid.rlike(r"^[0-9]{1,15}$"), F.lit("malformed patient_id"))
+        .when(~pid.rlike(r"^[0-9]{1,15}\z"), F.lit("malformed patient_id"))
     )
 
 
@@ -106,27 +106,32 @@ def claims_ingest(spark: SparkSession, root: str) -> DataFrame:
 def streaming_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines, distinct claims and distinct patients per service month and feed, kept current.
 
-    Three branches of the same stream (all rows; first row per claim; first
-    row per patient) are tagged and counted in one streaming aggregation.
-    Each micro-batch appends the changed (month, feed) rows to the changelog.
+    The stream keeps no state. Each micro-batch adds the claims and patients it
+    holds to a table by service month, then counts the months it touched anew.
+    So exact distinct counts take memory for one batch, however many ids there are.
     """
-    _use_rocksdb(spark)
     out = storage_root(spark, root)
-    m = claims_stream(spark, root).where(F.col("service_date").isNotNull()).withColumn(
-        "service_month", F.trunc("service_date", "month")
-    )
-    keys = ["service_month", "feed"]
-    lines = m.select(*keys, F.lit("line").alias("kind"))
-    claims = m.dropDuplicates([*keys, "claim_id"]).select(*keys, F.lit("claim").alias("kind"))
-    patients = m.dropDuplicates([*keys, "patient_id"]).select(*keys, F.lit("patient").alias("kind"))
-    counts = lines.unionByName(claims).unionByName(patients).groupBy(*keys).agg(
-        *[F.count(F.when(F.col("kind") == k, 1)).alias(n) for k, n in (("line", "lines"), ("claim", "claims"), ("patient", "patients"))]
-    )
-    table = f"{out}/monthly_counts"
-    _run(
-        counts.writeStream.outputMode("update").foreachBatch(lambda df, bid: append_changes(table, df, bid)),
-        f"{out}/_ck/monthly_counts",
-    )
+    seen_path, table = f"{out}/monthly_claims", f"{out}/monthly_counts"
+    keys, ids = ["service_month", "feed"], ["claim_id", "patient_id"]
+
+    def add(rows: DataFrame, batch_id: int) -> None:
+        session = rows.sparkSession
+        dated = rows.where(F.col("service_date").isNotNull()).withColumn("service_month", F.trunc("service_date", "month"))
+        seen = dated.groupBy(*keys, *ids).agg(F.count(F.lit(1)).alias("lines"))
+        # Few files per month, but more for a month with very many claims.
+        append_changes(seen_path, seen.hint("rebalance", "service_month"), batch_id, ["service_month"])
+        parts = committed_batches(session, seen_path, before=batch_id + 1)
+        stored = session.read.schema("feed string, claim_id string, patient_id string, lines bigint, _batch bigint, service_month date")
+        known = stored.option("basePath", seen_path).parquet(*parts)
+        months = [r[0] for r in known.where(F.col("_batch") == batch_id).select("service_month").distinct().collect()]
+        counts = known.where(F.col("service_month").isin(months)).groupBy(*keys).agg(
+            F.sum("lines").alias("lines"), F.countDistinct("claim_id").alias("claims"), F.countDistinct("patient_id").alias("patients")
+        )
+        keep_current(table, keys)(counts, batch_id)
+        merge = lambda all_rows: all_rows.groupBy(*keys, *ids).agg(F.sum("lines").alias("lines"), F.max("_batch").alias("_batch"))
+        write_snapshot(session, seen_path, batch_id, merge, ["service_month"])
+
+    _run(claims_stream(spark, root).writeStream.foreachBatch(add), f"{out}/_ck/monthly_counts")
     return current_rows(spark, table, keys, "service_month date, feed string, lines bigint, claims bigint, patients bigint")
 
 
@@ -153,7 +158,7 @@ def streaming_cohort_flags(spark: SparkSession, root: str) -> DataFrame:
     )
     table = f"{out}/streaming_cohort_flags"
     _run(
-        flags.writeStream.outputMode("update").foreachBatch(lambda df, bid: append_changes(table, df, bid)),
+        flags.writeStream.outputMode("update").foreachBatch(keep_current(table, keys)),
         f"{out}/_ck/streaming_cohort_flags",
     )
     return current_rows(
@@ -186,7 +191,7 @@ def metadata_upsert(spark: SparkSession, root: str) -> DataFrame:
     ).select(*[F.col(f"row.{c}").alias(c) for c in METADATA_COLUMNS], "versions")
     table = f"{out}/film_metadata_latest"
     _run(
-        latest.writeStream.outputMode("update").foreachBatch(lambda df, bid: append_changes(table, df, bid)),
+        latest.writeStream.outputMode("update").foreachBatch(keep_current(table, ["id"])),
         f"{out}/_ck/film_metadata_latest",
     )
     ddl = (
