@@ -39,15 +39,10 @@ def dominant(
 ) -> DataFrame:
     """Per ``entity``, the ``attrs`` combination carrying the most distinct ``distinct_on``.
 
-    Ties go to the smallest ``attrs`` values in order, nulls last. Counting is
-    a two-level aggregation, so a hot entity or attribute value is combined
-    map-side before any shuffle.
+    Ties go to the smallest ``attrs`` values in order, nulls last. Repeats of a
+    counted value are dropped before the shuffle, so a hot entity or attribute
+    value is combined map-side.
     """
-    counted = (
-        df.select(*entity, *attrs, distinct_on)
-        .distinct()
-        .groupBy(*entity, *attrs)
-        .agg(F.count(distinct_on).alias(count_name))
-    )
+    counted = df.groupBy(*entity, *attrs).agg(F.countDistinct(distinct_on).alias(count_name))
     order = [F.col(count_name).desc()] + [F.col(a).asc_nulls_last() for a in attrs]
     return top_row_per_group(counted, entity, order)

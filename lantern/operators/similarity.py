@@ -78,11 +78,13 @@ def top_k_cosine(
     k: int = 10,
     rare_limit: int | None = None,
     seeds: DataFrame | None = None,
+    exact_ties: bool = False,
 ) -> DataFrame:
     """``(seed, rank, neighbor, score)`` for every item with a positive-score neighbour.
 
     With ``seeds``, a frame of distinct names in its first column, only these items
-    get neighbours; every item can still be one.
+    get neighbours; every item can still be one. Scores that are equal in theory may
+    differ in their last digit; with ``exact_ties`` they still count as equal.
 
     ``items`` holds one row per item: a unique ``name`` and an array of
     ``tokens`` (duplicates are ignored). ``rare_limit`` only trades the rare
@@ -180,8 +182,9 @@ def top_k_cosine(
         .where(shared > 0)
         .select("seed", "neighbor", (shared / F.sqrt(F.col("na") * F.col("nb"))).alias("score"), (shared * shared / F.col("nb")).alias("order"))
     )
-    # Equal scores may differ in their last digit; for one seed, the ratio of whole numbers orders them exactly.
-    rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.col("order").desc(), F.col("neighbor").asc()))
+    # For one seed, a ratio of whole numbers orders the scores exactly.
+    order = F.col("order") if exact_ties else F.col("score")
+    rank = F.row_number().over(Window.partitionBy("seed").orderBy(order.desc(), F.col("neighbor").asc()))
     top = scored.withColumn("rank", rank).where(F.col("rank") <= k)
     seed_names = names.select(F.col("item").alias("seed"), F.col("name").alias("seed_name"))
     neighbor_names = names.select(F.col("item").alias("neighbor"), F.col("name").alias("neighbor_name"))

@@ -159,14 +159,22 @@ def nested_joined(metadata: DataFrame, credits: DataFrame) -> DataFrame:
 
 
 def flatten_nested(joined: DataFrame) -> DataFrame:
-    decoded = with_columns_once(
-        joined.select("meta_row", "credit_row", "title", "release_date", "genres_text", "cast", "crew"),
-        {
-            "g": decode_records(F.col("genres_text"), GENRE),
-            "c": decode_records(F.col("cast"), CAST_MEMBER),
-            "w": decode_records(F.col("crew"), CREW_MEMBER),
-        },
-    ).where(F.col("g").isNotNull() & F.col("c").isNotNull() & F.col("w").isNotNull())
+    """Catalog columns of joined rows whose list columns are still text."""
+    return flatten_decoded(
+        with_columns_once(
+            joined.select("meta_row", "credit_row", "title", "release_date", "genres_text", "cast", "crew"),
+            {
+                "g": decode_records(F.col("genres_text"), GENRE),
+                "c": decode_records(F.col("cast"), CAST_MEMBER),
+                "w": decode_records(F.col("crew"), CREW_MEMBER),
+            },
+        )
+    )
+
+
+def flatten_decoded(joined: DataFrame) -> DataFrame:
+    """Catalog columns of joined rows with genres ``g``, cast ``c`` and crew ``w`` as lists; a null list drops the row."""
+    decoded = joined.where(F.col("g").isNotNull() & F.col("c").isNotNull() & F.col("w").isNotNull())
     directors = F.transform(F.filter(F.col("w"), lambda x: x["job"] == "Director"), lambda x: x["name"])
 
     def actor(k: int) -> Column:
@@ -188,6 +196,15 @@ def flatten_nested(joined: DataFrame) -> DataFrame:
     )
 
 
+def flatten_nested_once(metadata: DataFrame, credits: DataFrame) -> DataFrame:
+    """The nested catalog from metadata with ``g`` and ``_countries`` and credits with ``c`` and ``w``, all decoded before."""
+    keep = None
+    for _, test in nested_filters(metadata):
+        keep = test if keep is None else keep & test
+    meta = metadata.where(keep).select(F.col("source_row").alias("meta_row"), F.col("id").try_cast("bigint").alias("film_id"), "title", "release_date", "g")
+    return flatten_decoded(meta.join(credits.select(F.col("source_row").alias("credit_row"), F.col("id").alias("film_id"), "c", "w"), "film_id"))
+
+
 def normalise_nested(metadata: DataFrame, credits: DataFrame) -> DataFrame:
     return flatten_nested(nested_joined(metadata, credits))
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lantern.functions.literals import CAST_MEMBER, COUNTRY, CREW_MEMBER, GENRE, decode_records, with_columns_once
 from lantern.operators.positions import add_row_index
 from lantern.plans.catalog import (
     CATALOG_COLUMNS,
@@ -17,8 +18,8 @@ from lantern.plans.catalog import (
     decode_credits,
     decode_metadata,
     first_hits,
+    flatten_nested_once,
     normalise_flat,
-    normalise_nested,
     normalise_pages,
 )
 from lantern.session import storage_root
@@ -43,23 +44,31 @@ def flat_catalog(spark: SparkSession, root: str) -> DataFrame:
 
 
 def nested_catalog(spark: SparkSession, root: str) -> DataFrame:
-    """Metadata joined to credits and flattened; rows whose list text fails to decode are recorded."""
+    """Metadata joined to credits and flattened; rows whose list text fails to decode are recorded.
+
+    Each list text is decoded once; the failures and the catalog both read the decoded tables.
+    """
     t = Tables(spark, root)
-    meta = decode_metadata(t.film_metadata)
-    cred = decode_credits(t.film_credits)
-    failures = (
-        meta.select(F.lit("film_metadata").alias("table_name"), "source_row",
-                    F.array_compact(F.array(F.when(~F.col("genres_ok"), F.lit("genres")),
-                                            F.when(~F.col("countries_ok"), F.lit("production_countries")))).alias("columns"))
-        .unionByName(
-            cred.select(F.lit("film_credits").alias("table_name"), "source_row",
-                        F.array_compact(F.array(F.when(~F.col("cast_ok"), F.lit("cast")),
-                                                F.when(~F.col("crew_ok"), F.lit("crew")))).alias("columns"))
-        )
-        .where(F.size("columns") > 0)
+    scratch = Scratch(spark, "nested")
+    meta = scratch.keep(
+        with_columns_once(
+            t.film_metadata.select("source_row", "id", "title", "original_language", "release_date", "runtime", "genres", "production_countries"),
+            {"g": decode_records(F.col("genres"), GENRE), "_countries": decode_records(F.col("production_countries"), COUNTRY)},
+        ).drop("genres", "production_countries"),
+        "metadata",
+    )
+    cred = scratch.keep(
+        with_columns_once(t.film_credits, {"c": decode_records(F.col("cast"), CAST_MEMBER), "w": decode_records(F.col("crew"), CREW_MEMBER)}).drop("cast", "crew"),
+        "credits",
     )
-    publish_table(failures, f"{storage_root(spark, root)}/decode_failures")
-    return normalise_nested(t.film_metadata, t.film_credits)
+
+    def failures(table: str, rows: DataFrame, lists: dict[str, str]) -> DataFrame:
+        failed = F.array_compact(F.array(*[F.when(F.col(c).isNull(), F.lit(name)) for c, name in lists.items()]))
+        return rows.select(F.lit(table).alias("table_name"), "source_row", failed.alias("columns")).where(F.size("columns") > 0)
+
+    found = failures("film_metadata", meta, {"g": "genres", "_countries": "production_countries"})
+    publish_table(found.unionByName(failures("film_credits", cred, {"c": "cast", "w": "crew"})), f"{storage_root(spark, root)}/decode_failures")
+    return flatten_nested_once(meta, cred)
 
 
 def page_catalog(spark: SparkSession, root: str) -> DataFrame:

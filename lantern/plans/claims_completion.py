@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lantern.plans.eligibility_history import first_day, month_number
-from lantern.plans.funnel_reports import utc_date
+from lantern.functions.dates import first_day, month_number, utc_date
 from lantern.sources.scratch import Scratch
 from lantern.sources.tables import Tables
 

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lantern.functions.dates import first_day, month_number, utc_date
 from lantern.operators.joins import broadcast_if_small
 from lantern.plans.funnel import (
     ANCHOR_FEED,
@@ -32,7 +33,6 @@ from lantern.plans.funnel import (
     primary_code_sets,
     secondary_code_sets,
 )
-from lantern.plans.funnel_reports import utc_date
 from lantern.sources.tables import Tables
 
 # Runs per long. One more bit repeats the run before them, so that changes show within a long.
@@ -48,15 +48,6 @@ SUPPLIED_FACTS = {
 HISTORY = "month date, patient_id string, change string"
 
 
-def month_number(date: Column) -> Column:
-    return F.year(date) * 12 + F.month(date) - 1
-
-
-def first_day(month: Column) -> Column:
-    """First day of the month that :func:`month_number` numbers."""
-    return F.make_date(F.floor(month / 12).cast("int"), (month % 12 + 1).cast("int"), F.lit(1))
-
-
 def run_anchors(claims: DataFrame) -> tuple[int, list[_dt.date | None]]:
     """Number of the first run's month, and the latest pharmacy claim known at each monthly run.
 

@@ -11,12 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lantern.functions.dates import first_day, month_number, utc_date
 from lantern.operators.joins import broadcast_if_small
 from lantern.operators.ranking import dominant
 from lantern.plans.funnel import (
     MISSING,
     PRIMARY_COHORTS,
     PRIMARY_FLAGS,
+    WINDOW_DAYS,
     FunnelRun,
     age_band,
     cohort_events,
@@ -72,34 +74,39 @@ def approx_cohort_patients(spark: SparkSession, root: str) -> DataFrame:
 def rolling_cohort_counts(spark: SparkSession, root: str) -> DataFrame:
     """Flagged patients per cohort as each month-end run would have seen them.
 
-    Each (patient, cohort, month) keeps its latest event date, which is
-    expanded to the month ends whose 730-day window covers it (at most 25), so
-    the work is linear in the events; no anchor is compared with every event.
+    An event counts at the month ends of the 730 days from its date on. A patient
+    enters a cohort's count where such a range begins and leaves it where the
+    range ends, so a running sum over the months gives all counts at once.
     """
     t = Tables(spark, root)
     span = t.claims.agg(F.min("service_date"), F.max("service_date")).first()
     if span[0] is None:
         return spark.createDataFrame([], "anchor date, cohort string, patients bigint")
-    lo, hi = span
-    # Month ends lie on or after every date of their month, so within a month
-    # only the latest event date decides which windows a patient reaches.
-    events = (
-        cohort_events(t.claims, primary_code_sets(t.code_master), None, PRIMARY_FLAGS, ("patient_id", "service_date"))
-        .where(F.col("service_date").isNotNull())
-        .groupBy("patient_id", "cohort", F.trunc("service_date", "month").alias("month"))
-        .agg(F.max("service_date").alias("service_date"))
-    )
+
+    def month_end(date):  # number of the latest month end up to a date
+        return month_number(F.date_add(date, 1)) - 1
+
+    keys = ["patient_id", "cohort"]
     d = F.col("service_date")
-    months = F.sequence(F.trunc(d, "month"), F.trunc(F.date_add(d, 730), "month"), F.expr("INTERVAL 1 MONTH"))
-    anchors = events.select(
-        "patient_id", "cohort", d, F.explode(months).alias("m")
-    ).select("patient_id", "cohort", d, F.last_day("m").alias("anchor"))
-    covered = anchors.where(
-        (F.col("anchor") >= d)
-        & (F.col("anchor") <= F.date_add(d, 730))
-        & F.col("anchor").between(F.lit(lo), F.lit(hi))
+    ranges = (
+        cohort_events(t.claims, primary_code_sets(t.code_master), None, PRIMARY_FLAGS, ("patient_id", "service_date"))
+        .where(d.isNotNull())
+        .groupBy(*keys, month_number(d).alias("first"))
+        .agg(F.max(month_end(F.date_add(d, WINDOW_DAYS))).alias("last"))
     )
-    return covered.groupBy("anchor", "cohort").agg(F.countDistinct("patient_id").alias("patients"))
+    # Later ranges end later, so a range adds the months behind the one before it.
+    before = F.lag("last").over(Window.partitionBy(*keys).orderBy("first"))
+    added = ranges.withColumn("first", F.greatest("first", before + 1)).where(F.col("first") <= F.col("last"))
+    steps = added.select(
+        "cohort", F.inline(F.array(F.struct(F.col("first").alias("month"), F.lit(1).alias("step")), F.struct((F.col("last") + 1).alias("month"), F.lit(-1).alias("step"))))
+    ).groupBy("cohort", "month").agg(F.sum("step").alias("step"))
+    # From here on there is one row per cohort and month.
+    months = F.sequence(month_number(F.lit(span[0])), month_end(F.lit(span[1])))
+    calendar = steps.select("cohort").distinct().where(month_number(F.lit(span[0])) <= month_end(F.lit(span[1])))
+    every = calendar.select("cohort", F.explode(months).alias("month"), F.lit(True).alias("asked"))
+    so_far = Window.partitionBy("cohort").orderBy("month")
+    counted = steps.join(every, ["cohort", "month"], "full").withColumn("patients", F.sum(F.coalesce("step", F.lit(0))).over(so_far))
+    return counted.where(F.col("asked") & (F.col("patients") > 0)).select(F.last_day(first_day(F.col("month"))).alias("anchor"), "cohort", "patients")
 
 
 def _eligibility(spark: SparkSession, root: str) -> DataFrame:
@@ -224,11 +231,6 @@ def orphan_claim_plans(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def utc_date(ts_col):
-    """Calendar date of a timestamp in UTC, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(ts_col) / 86400).cast("int"))
-
-
 def late_claims(spark: SparkSession, root: str) -> DataFrame:
     """Claim lines arriving more than thirty days after service, per feed and service month."""
     c = Tables(spark, root).claims.where(F.col("service_date").isNotNull())

@@ -63,7 +63,7 @@ def recommend_for_names(catalog: DataFrame, names: DataFrame, k: int = NEIGHBOUR
     rated = F.when(rating.isNotNull() & ~F.isnan(rating), F.array(F.concat(F.lit("r:"), F.floor(rating).cast("string")))).otherwise(F.array())
     items = catalog.select("movie_title", F.concat(film_tokens(catalog), rated).alias("tokens"))
     wanted = names.select(entered_names(F.col(names.columns[0])).alias("name")).distinct()
-    out = top_k_cosine(items, "movie_title", "tokens", k, seeds=wanted)
+    out = top_k_cosine(items, "movie_title", "tokens", k, seeds=wanted, exact_ties=True)
     return out.select(F.col("seed").alias("seed_title"), "rank", F.col("neighbor").alias("neighbor_title"), "score")
 
 

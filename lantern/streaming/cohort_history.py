@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lantern.functions.dates import utc_date
 from lantern.operators.joins import broadcast_if_small
 from lantern.plans.funnel import primary_code_sets
 from lantern.session import storage_root
@@ -41,7 +42,7 @@ def claim_files(spark: SparkSession, root: str) -> dict[str, str]:
 
 def half_year(ts: Column) -> Column:
     """Number of a timestamp's half-year (UTC); 0 for null."""
-    day = F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+    day = utc_date(ts)
     return F.coalesce(F.year(day) * 2 + F.when(F.month(day) > 6, 1).otherwise(0), F.lit(0))
 
 
