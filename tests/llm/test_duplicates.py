@@ -5,9 +5,10 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lantern.llm import near_duplicates, repeated_strings
-from lantern.llm.line_dedup import drop_repeated_lines
+from lantern.llm.line_dedup import drop_repeated_lines, words_apart
 from lantern.llm.near_duplicates import near_duplicate_groups
 from lantern.llm.repeated_strings import find_repeated_strings
 from lantern.llm.suffixes import suffix_array
@@ -84,33 +85,60 @@ def test_suffix_array_matches_sorting():
         assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
 
 
-@pytest.mark.parametrize("edits", [1, 2])
-def test_lines_match_comparison_with_all_earlier_lines(docs, edits):
-    def step(x, b, before, i):
-        row = [i]
+def apart(a: list, b: list) -> int:
+    """Edit distance of two lists."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        new = [i]
         for j, y in enumerate(b, 1):
-            row.append(min(row[-1] + 1, before[j] + 1, before[j - 1] + (x != y)))
-        return row
-
-    def distance(a: str, b: str) -> int:
-        row = list(range(len(b) + 1))
-        for i, x in enumerate(a, 1):
-            row = step(x, b, row, i)
-        return row[-1]
-
-    found = {r.doc_id: r for r in drop_repeated_lines(docs.where("doc_id < 120"), edits=edits).collect()}
+            new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (x != y)))
+        row = new
+    return row[-1]
+
+
+def changed(rng: random.Random, words: list, times: int) -> list:
+    words = list(words)
+    for _ in range(times):
+        at, kind = rng.randrange(len(words) + 1), rng.randrange(3)
+        words[at : at + (kind > 0)] = [] if kind == 1 else [rng.choice("abcde")]
+    return words
+
+
+def test_word_distance_matches_the_whole_table(spark):
+    rng = random.Random(4)
+    pairs = []
+    for _ in range(1500):
+        a = [rng.choice("abcde"[: rng.randrange(1, 6)]) for _ in range(rng.randrange(70))]
+        b = changed(rng, a, rng.randrange(5))
+        pairs.append((a, b, min(apart(a, b), 3)))
+    frame = spark.createDataFrame(pairs, "a array<string>, b array<string>, d int")
+    assert frame.where(F.least(F.lit(3), words_apart(F.col("a"), F.col("b"))) != F.col("d")).count() == 0
+
+
+def test_lines_match_comparison_with_all_earlier_lines(spark):
+    """Made-up lines of few different words, in families of up to four changes, around the lengths where the allowed edits change."""
+    rng = random.Random(6)
+    lines = []
+    for n in (1, 6, 7, 8, 9, 15, 30, 31, 32, 33, 34, 60):
+        for _ in range(4):
+            line = [rng.choice("abcde") + str(rng.randrange(9)) for _ in range(n)]
+            lines += [line] + [changed(rng, line, rng.randrange(1, 5)) for _ in range(7)]
+    rng.shuffle(lines)
+    texts = ["\n".join(" ".join(w) for w in lines[k : k + 3]) for k in range(0, len(lines), 3)]
+    docs = [(5 * i - 40, t, "r") for i, t in enumerate(texts)]
+    found = {r.doc_id: r for r in drop_repeated_lines(spark.createDataFrame(docs, "doc_id bigint, text string, removed string")).collect()}
     earlier: list[str] = []
-    for i, text, *_ in documents():
-        if i >= 120:
-            break
+    for i, text, _ in docs:
         kept = []
-        for line in [] if text is None else text.split("\n"):
-            known = line in earlier or any(abs(len(o) - len(line)) <= edits and distance(o, line) <= edits for o in earlier)
-            if len(line) < 24 or not known:
-                kept.append(line)
-            if len(line) >= 24 and line not in earlier:
-                earlier.append(line)
-        assert found[i].text == (None if text is None else "\n".join(kept)), i
+        for line in text.split("\n"):
+            words = line.split(" ")
+            known = line in earlier and any(c.isalnum() for c in line)
+            for other in map(lambda o: o.split(" "), earlier):
+                shorter = min(len(words), len(other))
+                known |= shorter >= 8 and abs(len(words) - len(other)) < 3 and apart(words, other) <= (1 if shorter < 32 else 2)
+            kept += [] if known else [line]
+            earlier.append(line)
+        assert found[i].text == ("\n".join(kept) if any(c.isalnum() for line in kept for c in line) else ""), i
         assert found[i].removed == "r"
 
 
