@@ -13,14 +13,14 @@ from collections.abc import Iterator
 from itertools import combinations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.ml.classification import LinearSVC
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
-from lantern.llm.words import _LOWER, text_bytes
+from lantern.llm.words import _LOWER, small_batches, text_bytes
 from lantern.sources.scratch import Scratch
 
 UNDETERMINED = "und"
@@ -123,23 +123,28 @@ def identify_language(docs: DataFrame, learn_from: Column) -> DataFrame:
         return docs.withColumn("lang_pred", F.lit(UNDETERMINED)).withColumn("score", F.lit(0.0))
     families, languages = models
 
-    @F.pandas_udf("struct<lang_pred string, score double>")
-    def predict(texts: pd.Series) -> pd.DataFrame:
-        names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
-        for at, x in features(pa.array(texts, pa.string())):
-            family, sure = families.choose(x)
-            for f in np.unique(family):
-                own = np.flatnonzero(family == f)
-                inner = languages[families.classes[f]]
-                lang, score = inner.choose(x[own])
-                names[at + own] = np.array(inner.classes, dtype=object)[lang]
-                scores[at + own] = score * sure[own]
-        for i, text in enumerate(texts):
-            if text is None or not (text[:1].isalpha() or any(map(str.isalpha, text))):
-                names[i], scores[i] = UNDETERMINED, 0.0
-        return pd.DataFrame({"lang_pred": names, "score": scores})
-
-    return docs.select(F.struct("*").alias("row"), predict("text").alias("found")).select("row.*", "found.lang_pred", "found.score")
+    schema = StructType([*docs.schema.fields, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+    place = docs.columns.index("text")
+
+    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches, 200):
+            texts = batch.column(place)
+            names, scores = np.full(len(texts), UNDETERMINED, dtype=object), np.zeros(len(texts))
+            for at, x in features(texts):
+                family, sure = families.choose(x)
+                for f in np.unique(family):
+                    own = np.flatnonzero(family == f)
+                    inner = languages[families.classes[f]]
+                    lang, score = inner.choose(x[own])
+                    names[at + own] = np.array(inner.classes, dtype=object)[lang]
+                    scores[at + own] = score * sure[own]
+            for i, text in enumerate(texts):
+                text = text.as_py() or ""
+                if not (text[:1].isalpha() or any(map(str.isalpha, text))):
+                    names[i], scores[i] = UNDETERMINED, 0.0
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)], names=schema.names)
+
+    return docs.mapInArrow(predict, schema)
 
 
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
