@@ -7,6 +7,7 @@ each word knows its largest weight in each block. Those bounds are added up for
 all passages at once; only passages that can reach the threshold in a block are
 searched there, item by item, with lists skipped while their bounds fall short.
 What is found is then verified: the runs of five words of question and answer.
+Weights come from all items, so a match does not depend on how many are indexed at once.
 """
 
 from __future__ import annotations
@@ -21,10 +22,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lantern.llm.words import shingle_hashes, small_batches, text_bytes, word_hashes
+from lantern.sources.scratch import Scratch
 
 # Share of an item's weight that a passage must carry, and share of its word runs that must be in it.
 LEAST_SCORE = 0.75
 LEAST_OVERLAP = 0.8
+# Share of the runs reaching into an item's answer that must be exceeded; another answer after the same question stays below.
+ANSWER_OVERLAP = 0.5
 SHINGLE_WORDS = 5
 BLOCK_ITEMS = 8
 # Items indexed at once; a longer list is taken in parts, one after the other.
@@ -32,10 +36,10 @@ INDEX_ITEMS = 4096
 K1, B = 1.2, 0.75
 
 
-def question_and_answer(text: str) -> tuple[str, str]:
-    """An item's text up to its last question mark and what follows; without one, its last sentence is the answer."""
-    cut = re.match(r"(?s)(.*\?)(.*\S.*)", text) or re.match(r"(?s)(.*[.!]\s)(.*\S.*)", text)
-    return (cut[1], cut[2]) if cut else (text, "")
+def question(text: str) -> str:
+    """An item's text up to the last question mark that an answer follows; all of it if there is none."""
+    cut = re.match(r"(?s)(.*\?)\s*\S", text)
+    return cut[1] if cut else text
 
 
 def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -45,7 +49,8 @@ def _words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 class ItemIndex:
     """Weights of the items' words, as posting lists and as upper bounds per block of items."""
 
-    def __init__(self, ids: list[int], texts: list[str]):
+    def __init__(self, ids: list[int], texts: list[str], counted: tuple[int, float, dict[int, int]] | None = None):
+        """``counted``: number and mean length of all items and how many hold each word, if these are only some of them."""
         words, first = _words(texts)
         full = np.flatnonzero(np.diff(first))
         self.ids = np.array([ids[i] for i in full], dtype=np.int64)
@@ -53,8 +58,10 @@ class ItemIndex:
         self.terms = np.unique(words)
         items = [np.unique(np.searchsorted(self.terms, words[first[i] : first[i + 1]]), return_counts=True) for i in full]
         df = np.bincount(np.concatenate([t for t, _ in items]), minlength=len(self.terms)) if items else np.zeros(0)
-        idf = np.log(1 + (len(items) - df + 0.5) / (df + 0.5))
-        mean = len(words) / max(len(items), 1)
+        total, mean = len(items), len(words) / max(len(items), 1)
+        if counted:
+            total, mean, df = *counted[:2], np.array([counted[2][t] for t in self.terms.view(np.int64).tolist()])
+        idf = np.log(1 + (total - df + 0.5) / (df + 0.5))
         self.lists: list[dict[int, float]] = [{} for _ in self.terms]
         self.bounds = np.zeros((len(self.terms), -(-len(items) // BLOCK_ITEMS)), dtype=np.float32)
         for n, (terms, counts) in enumerate(items):
@@ -63,8 +70,10 @@ class ItemIndex:
             for t, w in zip(terms, weight / weight.sum(), strict=True):
                 self.lists[t][n] = float(w)
                 self.bounds[t, n // BLOCK_ITEMS] = max(self.bounds[t, n // BLOCK_ITEMS], w)
-        parts = [question_and_answer(texts[i]) for i in full]
-        self.runs = [self._runs([q for q, _ in parts]), self._runs([a for _, a in parts]), self._runs([texts[i] for i in full])]
+        runs, begin = shingle_hashes(words, first, SHINGLE_WORDS)
+        asked = np.diff(_words([question(t) for t in texts])[1])
+        # A run belongs to the answer if it reaches into it.
+        self.runs = [np.split(runs[begin[i] : begin[i + 1]], [max(0, asked[i] - SHINGLE_WORDS + 1)]) for i in full]
         # Words are looked up by their first bits, then compared.
         self.bits = max(8, int(len(self.terms)).bit_length() + 4)
         order = np.arange(len(self.terms))
@@ -73,11 +82,6 @@ class ItemIndex:
         self.slot[places[::-1]] = order[::-1]
         self.longest = int(np.bincount(places).max(initial=1)) if len(places) else 1
 
-    @staticmethod
-    def _runs(texts: list[str]) -> list[np.ndarray]:
-        runs, first = shingle_hashes(*_words(texts), SHINGLE_WORDS)
-        return [np.unique(runs[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-
     def numbers(self, words: np.ndarray) -> np.ndarray:
         """Term numbers of words, -1 for words that no item has."""
         at = self.slot[(words >> np.uint64(64 - self.bits)).astype(np.int64)]
@@ -111,9 +115,9 @@ class ItemIndex:
 
     def verified(self, item: int, runs: np.ndarray) -> float:
         """Share of the item's word runs in a passage, or 0 if question or answer is missing or too little is there."""
-        question, answer, whole = (r[item] for r in self.runs)
-        share = np.isin(whole, runs, assume_unique=False).mean()
-        missing = any(len(part) >= SHINGLE_WORDS and not np.isin(part, runs).any() for part in (question, answer))
+        asked, answered = (np.isin(part, runs) for part in self.runs[item])
+        share = np.concatenate((asked, answered)).mean()
+        missing = (len(asked) and not asked.any()) or (len(answered) and answered.mean() <= ANSWER_OVERLAP)
         return 0.0 if missing or share < LEAST_OVERLAP else float(share)
 
 
@@ -161,11 +165,23 @@ def _matches(index: ItemIndex):
     return run
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct words of each item, each with the item's length over the number of these words."""
+    for batch in small_batches(batches):
+        words, first = _words(batch.column("text").to_pylist())
+        for i, part in enumerate(batch.column("part").to_pylist()):
+            own = np.unique(words[first[i] : first[i + 1]]).view(np.int64)
+            columns = [pa.array(np.full(len(own), part, dtype=np.int32)), pa.array(own), pa.array(np.full(len(own), (first[i + 1] - first[i]) / len(own)))]
+            yield pa.RecordBatch.from_arrays(columns, names=["part", "word", "share"])
+
+
 def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, overlap, score)`` for every benchmark item that a document holds.
 
     ``docs`` has a unique, non-null ``doc_id`` and a ``text``, ``items`` an ``item_id`` and a ``text``;
-    other columns are ignored. Letters A-Z count as lower case. Items without an id or a word match
+    other columns are ignored. Letters A-Z count as lower case. What follows an item's last question mark is
+    its answer, and a text with the question but another answer doesn't hold the item. An item of fewer than
+    five words is only found in a text of just these words. Items without an id or a word match
     nothing, repeated items count once per id, and null or empty documents hold nothing. Without items
     or documents the result is empty.
     """
@@ -175,11 +191,17 @@ def contaminated_documents(docs: DataFrame, items: DataFrame) -> DataFrame:
     n = usable.count()
     result = docs.sparkSession.createDataFrame([], schema)
     parts = -(-n // INDEX_ITEMS)
+    usable = usable.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts or 1)).cast("int"))
+    if parts > 1:
+        words = Scratch(docs.sparkSession, "benchmark").keep(usable.mapInArrow(_item_words, "part int, word bigint, share double"), "words")
+        mean = words.agg(F.sum("share")).first()[0] / n
+        frequencies = words.groupBy("word").agg(F.count(F.lit(1)).alias("df"))
     for part in range(parts):
-        rows = usable.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).collect()
+        rows = usable.where(F.col("part") == part).collect()
         if rows:
             rows.sort(key=lambda r: (r.item_id, r.text))
-            result = result.union(texts.mapInArrow(_matches(ItemIndex([r.item_id for r in rows], [r.text for r in rows])), schema))
+            counted = (n, mean, dict(words.where(F.col("part") == part).select("word").distinct().join(frequencies, "word").collect())) if parts > 1 else None
+            result = result.union(texts.mapInArrow(_matches(ItemIndex([r.item_id for r in rows], [r.text for r in rows], counted)), schema))
     return result.groupBy("doc_id", "item_id").agg(F.max("overlap").alias("overlap"), F.max("score").alias("score"))
 
 

@@ -8,6 +8,7 @@ from collections import defaultdict
 import numpy as np
 from pyspark.sql import functions as F
 
+from lantern.llm import contamination
 from lantern.llm.contamination import contaminated_documents
 from lantern.llm.language import identify_language
 from lantern.llm.nearest import nearest_by_product
@@ -42,6 +43,23 @@ def test_contamination_finds_planted_items_only(spark):
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 9), (5, 9), (7, 9)]
 
 
+def test_contamination_needs_the_answer_and_ignores_the_index_size(spark, monkeypatch):
+    # Made-up questions; even documents give another answer.
+    rng = np.random.default_rng(8)
+    word = lambda: "".join(rng.choice(list("abcdefgh"), 5))
+    asked = [" ".join(word() for _ in range(20)) + "?" for _ in range(30)]
+    answers = [" ".join(word() for _ in range(1 + k % 7)) for k in range(30)]
+    docs = [(k, f"{word()} {word()} {asked[k]} {answers[k] if k % 2 else answers[k - 1]} {word()}") for k in range(30)]
+    docs += [(100, asked[3]), (101, " ".join(word() for _ in range(20000)) + " " + asked[5] + "\n" + answers[5])]
+    frames = spark.createDataFrame(docs, "doc_id bigint, text string"), spark.createDataFrame([(k, f"{q} {a}") for k, (q, a) in enumerate(zip(asked, answers))], "item_id bigint, text string")
+    found = []
+    for size in (4096, 7):
+        monkeypatch.setattr(contamination, "INDEX_ITEMS", size)
+        found.append({(r.doc_id, r.item_id, round(r.overlap, 9), round(r.score, 6)) for r in contaminated_documents(*frames).collect()})
+    assert {f[:2] for f in found[0]} == {(k, k) for k in range(1, 30, 2)} | {(101, 5)}
+    assert found[0] == found[1]
+
+
 def test_fixed_patterns_match_their_expressions(spark):
     # Invented addresses, numbers and keys.
     texts = [
