@@ -19,6 +19,8 @@ from lantern.sources.scratch import Scratch
 
 ALLOW, BLOCK = "allow", "block"
 DAMPING = 0.85
+# A host is distrusted from as much distrust on as this share of blocked pages gives it by itself.
+LEAST_BLOCKED = 0.1
 # The mass that could still move after so many steps is below a twentieth.
 STEPS = 20
 
@@ -72,7 +74,9 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
 
     ``pages`` has ``page_id``, ``url`` and ``html``; other columns are ignored. A url that is null or has
     no ``://`` has an empty host and path and is allowed. A page without a rule is blocked when its host
-    has more distrust than trust; a host that neither reaches is allowed. Null html has no links.
+    has more distrust than trust, and as much as a tenth of its pages being blocked would give it. So a few
+    blocked pages don't condemn a large host. A host that neither reaches is allowed. Null html has no links,
+    repeated rows are judged one by one, and an empty table gives no rows.
     """
     scratch = Scratch(pages.sparkSession, "url-trust")
     host, path = host_and_path(F.col("url"))
@@ -117,6 +121,7 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str, str]] = RULES)
         distrust.withColumnRenamed("score", "distrust")
         .join(trust.withColumnRenamed("score", "trust"), "host", "left")
         .where("distrust > coalesce(trust, 0)")
+        .where(F.col("distrust") * (mass.b or 1.0) >= LEAST_BLOCKED * (1 - DAMPING))
         .select("host", F.lit(True).alias("distrusted"))
     )
     return judged.join(bad, "host", "left").select(

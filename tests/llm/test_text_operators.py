@@ -136,6 +136,14 @@ def test_url_rules_and_distrust(spark):
     assert found[9][:2] == ("b.net", "")
 
 
+def test_few_blocked_pages_do_not_condemn_a_large_host(spark):
+    rows = [(i, f"http://large.net/{'es' if i == 0 else 'de'}/{i}", None) for i in range(200)] + [(200 + i, f"http://bad.net/{'de' if i == 0 else 'es'}/{i}", None) for i in range(9)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r.page_id: r.verdict for r in judge_urls(pages).collect()}
+    assert [i for i, v in found.items() if v == "allow"] and {i for i, v in found.items() if v == "block"} == {0, *range(200, 209)}
+    assert judge_urls(pages.where("false")).collect() == []
+
+
 def test_nearest_matches_a_full_scan(spark):
     rng = np.random.default_rng(3)
     rows = [(i, (rng.integers(-3, 4, 6) / 4).tolist()) for i in range(300)]
