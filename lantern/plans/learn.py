@@ -120,12 +120,13 @@ def recommend_for(spark: SparkSession, root: str, titles: list[str], k: int = RE
 # ---------------------------------------------------------------- genre tagger
 
 
+def title_words(title: Column) -> Column:
+    return F.transform(F.filter(F.split(title, r"[^\p{L}\p{N}']+", -1), lambda w: w != ""), lambda w: F.concat(F.lit("t:"), w))
+
+
 def tagger_features(rows: DataFrame) -> Column:
     """Title words, actor names and the director as tagged tokens."""
-    words = F.transform(
-        F.filter(F.split(F.col("movie_title"), r"[^\p{L}\p{N}']+", -1), lambda w: w != ""),
-        lambda w: F.concat(F.lit("t:"), w),
-    )
+    words = title_words(F.col("movie_title"))
     people = F.array(
         *[F.when(~F.col(c).isin(BLANK, UNKNOWN, ""), F.concat(F.lit("a:"), F.col(c))) for c in ("actor_1_name", "actor_2_name", "actor_3_name")],
         F.when(~F.col("director_name").isin(BLANK, UNKNOWN, ""), F.concat(F.lit("d:"), F.col("director_name"))),
@@ -142,6 +143,23 @@ def tagger_rows(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("row_ref", "movie_title", tagger_features(rows).alias("features"), genre_labels().alias("labels"))
 
 
+def listing_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Distributor listings with title words and every credited person as tagged tokens."""
+
+    def people(column: str, tag: str) -> Column:
+        named = F.filter(F.coalesce(F.col(column), F.array()), lambda p: F.trim(p) != "")
+        return F.transform(named, lambda p: F.concat(F.lit(tag), F.lower(F.trim(p))))
+
+    words = title_words(F.lower(F.coalesce(F.col("title"), F.lit(""))))
+    labels = F.array_distinct(F.filter(F.coalesce(F.col("genres"), F.array()), lambda g: F.trim(g) != ""))
+    return Tables(spark, root).film_listings.select(
+        F.col("listing_id").alias("row_ref"),
+        F.col("title").alias("movie_title"),
+        F.array_distinct(F.concat(words, people("cast", "a:"), people("directors", "d:"))).alias("features"),
+        labels.alias("labels"),
+    )
+
+
 def fit_genre_model(train: DataFrame) -> DataFrame:
     """Naive Bayes per genre over token presence, as a table.
 
@@ -231,23 +249,24 @@ def holdout_split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return rows.where(bucket >= HOLDOUT_PERCENT), rows.where(bucket < HOLDOUT_PERCENT)
 
 
-def genre_tagger_accuracy(spark: SparkSession, root: str) -> dict[str, float]:
+def tagger_accuracy(rows: DataFrame) -> dict[str, float]:
     """Held-out top-1 precision of the tagger and of always guessing the most common genre."""
-    labelled = tagger_rows(spark, root).where(F.size("labels") > 0).cache()
-    train, test = holdout_split(labelled)
-    model = fit_genre_model(train).cache()
-    pred = predict_genres(test, model).join(test.select("row_ref", "labels"), "row_ref")
-    hits = pred.select(F.avg(F.array_contains("labels", F.col("top_genre")).cast("double"))).first()[0]
+    train, test = holdout_split(rows.where(F.size("labels") > 0))
     common = train.select(F.explode("labels").alias("g")).groupBy("g").count().orderBy(F.desc("count"), "g").first()["g"]
-    base = test.select(F.avg(F.array_contains("labels", F.lit(common)).cast("double"))).first()[0]
-    return {"tagger": float(hits or 0.0), "baseline": float(base or 0.0), "test_rows": float(test.count())}
+    found = test.join(predict_genres(test, fit_genre_model(train)), "row_ref", "left")
+    right = F.array_contains("labels", F.coalesce("top_genre", F.lit(common)))
+    tagger, baseline, n = found.agg(
+        F.avg(right.cast("double")), F.avg(F.array_contains("labels", F.lit(common)).cast("double")), F.count(F.lit(1))
+    ).first()
+    return {"tagger": tagger, "baseline": baseline, "test_rows": n}
 
 
-def genre_tagger(spark: SparkSession, root: str) -> DataFrame:
-    """Genres predicted for source rows that have none, from a model fit on rows that have them."""
-    ensure_checkpoint_dir(spark)
-    rows = tagger_rows(spark, root).checkpoint()
-    model_dir = f"{storage_root(spark, root)}/genre_model"
+def tag_missing(rows: DataFrame, model_dir: str) -> DataFrame:
+    """Genres of the rows without labels, from a model fit on the others and published in ``model_dir``.
+
+    Without any labelled row there is nothing to learn from, and the predictions are null.
+    """
+    spark = rows.sparkSession
     publish_table(fit_genre_model(rows.where(F.size("labels") > 0)), model_dir)
     model = read_published(spark, model_dir)
     missing = rows.where(F.size("labels") == 0)
@@ -257,3 +276,18 @@ def genre_tagger(spark: SparkSession, root: str) -> DataFrame:
         return found
     # Films without any known token get the most common genre.
     return found.fillna({"predicted_genres": usual["genre"], "top_genre": usual["genre"], "confidence": usual["weight"]})
+
+
+def genre_tagger(spark: SparkSession, root: str) -> DataFrame:
+    """Genres predicted for source rows that have none, from a model fit on rows that have them."""
+    ensure_checkpoint_dir(spark)
+    return tag_missing(tagger_rows(spark, root).checkpoint(), f"{storage_root(spark, root)}/genre_model")
+
+
+def listing_genres(spark: SparkSession, root: str) -> DataFrame:
+    """``(listing_id, title, predicted_genres, top_genre, confidence)`` for distributor listings without genres.
+
+    The model learns from the listings that have genres, by title words, directors and the whole cast.
+    """
+    found = tag_missing(listing_rows(spark, root), f"{storage_root(spark, root)}/listing_genre_model")
+    return found.withColumnsRenamed({"row_ref": "listing_id", "movie_title": "title"})

@@ -40,6 +40,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "film_lookups": _schema(
         ("query", S), ("hit_rank", I), ("film_id", L), ("fetched_at", TS), ("body", S),
     ),
+    "film_listings": _schema(
+        ("listing_id", L), ("title", S), ("release_year", I), ("directors", T.ArrayType(S)),
+        ("cast", T.ArrayType(S)), ("genres", T.ArrayType(S)),
+    ),
     "code_master": _schema(
         ("list_name", S), ("code", S), ("description", S), ("brand", S), ("drug_class", S),
         ("patient_type", S), ("is_branded", S),
