@@ -217,14 +217,17 @@ def minhash_pairs(
 
     Items agreeing on all ``rows_per_band`` MinHash values of any band become
     candidates; with 20 bands of 3 a pair at Jaccard 0.6 is found with
-    probability about 0.99, one at 0.2 with about 0.15.
+    probability about 0.99, one at 0.2 with about 0.15. Items with equal tokens
+    are represented by one of them until the pairs are written out.
     """
-    base = items.select(F.col(name).alias("item"), F.array_distinct(F.col(tokens)).alias("toks")).where(
+    base = items.select(F.col(name).alias("item"), F.array_sort(F.array_distinct(F.col(tokens))).alias("toks")).where(
         F.size("toks") > 0
     )
-    sig = base.select("item", minhash_signature(F.col("toks"), bands * rows_per_band).alias("sig"))
+    sets = base.groupBy("toks").agg(F.min("item").alias("first"))
+    members = base.join(sets, "toks").select("item", "first")
+    sig = sets.select("first", minhash_signature(F.col("toks"), bands * rows_per_band).alias("sig"))
     banded = sig.select(
-        "item",
+        "first",
         F.posexplode(
             F.array(
                 *[
@@ -237,18 +240,26 @@ def minhash_pairs(
     cand = (
         banded.alias("x")
         .join(banded.alias("y"), ["band", "bucket"])
-        .where(F.col("x.item") < F.col("y.item"))
-        .select(F.col("x.item").alias("a"), F.col("y.item").alias("b"))
+        .where(F.col("x.first") < F.col("y.first"))
+        .select(F.col("x.first").alias("fa"), F.col("y.first").alias("fb"))
         .distinct()
     )
-    ta = base.select(F.col("item").alias("a"), F.col("toks").alias("ta"))
-    tb = base.select(F.col("item").alias("b"), F.col("toks").alias("tb"))
-    scored = cand.join(ta, "a").join(tb, "b").select(
-        "a",
-        "b",
-        (F.size(F.array_intersect("ta", "tb")) / F.size(F.array_union("ta", "tb"))).cast("double").alias("jaccard"),
+    ta = sets.select(F.col("first").alias("fa"), F.col("toks").alias("ta"))
+    tb = sets.select(F.col("first").alias("fb"), F.col("toks").alias("tb"))
+    alike = (
+        cand.join(ta, "fa")
+        .join(tb, "fb")
+        .select("fa", "fb", (F.size(F.array_intersect("ta", "tb")) / F.size(F.array_union("ta", "tb"))).alias("jaccard"))
+        .where(F.col("jaccard") >= min_jaccard)
+    )
+    equal = sets.select(F.col("first").alias("fa"), F.col("first").alias("fb"), F.lit(1.0).alias("jaccard"))
+    return (
+        alike.unionByName(equal)
+        .join(members.select(F.col("first").alias("fa"), F.col("item").alias("x")), "fa")
+        .join(members.select(F.col("first").alias("fb"), F.col("item").alias("y")), "fb")
+        .where((F.col("fa") != F.col("fb")) | (F.col("x") < F.col("y")))
+        .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "jaccard")
     )
-    return scored.where(F.col("jaccard") >= min_jaccard)
 
 
 __all__ = ["minhash_pairs", "top_k_cosine"]

@@ -42,7 +42,7 @@ def similar_films(spark: SparkSession, root: str) -> DataFrame:
 def approx_similar_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Film pairs with Jaccard >= 0.4 over the same tokens, found by MinHash banding."""
     c = build_catalog(spark, root)
-    items = c.select("movie_title", film_tokens(c).alias("tokens"))
+    items = Scratch(spark, "similar-pairs").keep(c.select("movie_title", film_tokens(c).alias("tokens")), "films")
     pairs = minhash_pairs(items, "movie_title", "tokens", PAIR_MIN_JACCARD)
     return pairs.select(F.col("a").alias("title_a"), F.col("b").alias("title_b"), "jaccard")
 

@@ -2,10 +2,13 @@
 
 import bisect
 import os
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from lantern.plans import funnel_reports
+from lantern.operators.similarity import minhash_pairs
+from lantern.plans import funnel_reports, recommend
+from lantern.plans.catalog import build_catalog
 from lantern.sources.tables import Tables
 
 
@@ -59,3 +62,29 @@ def test_top_codes_within_bounds(spark, data_dir):
         for r in by_feed[feed]:
             assert abs(r.lines_est - counts[r.code]) <= 0.001 * rows
         assert [r.rank for r in sorted(by_feed[feed], key=lambda r: r.rank)] == list(range(1, len(by_feed[feed]) + 1))
+
+
+def test_similar_pairs_are_exact_and_nearly_complete(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.1")
+    catalog = build_catalog(spark, root)
+    films = {r[0]: set(r[1]) for r in catalog.select("movie_title", recommend.film_tokens(catalog)).collect()}
+    holders, exact = defaultdict(list), {}
+    for title in sorted(films):
+        for other, shared in Counter(o for t in films[title] for o in holders[t]).items():
+            exact[other, title] = shared / len(films[title] | films[other])
+        for t in films[title]:
+            holders[t].append(title)
+    got = recommend.approx_similar_pairs(spark, root).collect()
+    found = {(r.title_a, r.title_b): r.jaccard for r in got}
+    assert len(found) == len(got)
+    assert all(abs(exact[pair] - j) < 1e-12 for pair, j in found.items())
+    close = [pair for pair, j in exact.items() if j >= 0.6]
+    assert close and sum(pair in found for pair in close) >= 0.9 * len(close)
+
+
+def test_items_with_equal_tokens_are_all_paired(spark):
+    rows = [(f"x{i}", ["a", "b", "c", "d"][:: 1 if i % 2 else -1]) for i in range(6)] + [("e", ["a", "b", "c", "d", "d", "f"]), ("f", ["z"]), ("g", [])]
+    found = minhash_pairs(spark.createDataFrame(rows, "name string, toks array<string>"), "name", "toks", 0.4, bands=60, rows_per_band=1).collect()
+    equal = {(f"x{i}", f"x{j}"): 1.0 for i in range(6) for j in range(i + 1, 6)}
+    assert {(r.a, r.b): r.jaccard for r in found} == equal | {("e", f"x{i}"): 0.8 for i in range(6)}
+    assert len(found) == 21
