@@ -3,23 +3,26 @@
 Lengths are UTF-8 bytes, as byte-level models count them. A text longer than the
 largest sequence is cut between characters. Within a share of the corpus, pieces
 are placed from the longest down. Each goes to the open sequence that it leaves
-fullest; if none has room, a new one opens at the length that costs least per
-byte it can still be filled with. In the end, each sequence shrinks to the
-shortest permitted length that holds its contents.
+fullest; if none has room, a new one opens. For each permitted length it is tried
+out which of the waiting pieces would fill it, and the length that costs least per
+byte of such contents is opened. In the end, each sequence shrinks to the shortest
+permitted length that holds its contents.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from bisect import bisect_left
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LENGTHS = (2048, 4096, 8192)
-# What a sequence costs beside its bytes, in bytes.
+# What a sequence costs beside its bytes, in bytes, and the length at which attention costs as much as all else.
 SEQUENCE_COST = 64
+ATTENTION_BYTES = 1 << 16
 # Bytes packed together in one task; the loss at its end is a few sequences.
 SHARE_BYTES = 4 << 20
 
@@ -36,17 +39,32 @@ def pieces_of(data: bytes, longest: int) -> list[tuple[int, int]]:
     return cuts
 
 
-def best_fit(sizes: Sequence[int], lengths: Sequence[int], cost: int = SEQUENCE_COST) -> list[tuple[int, list[int]]]:
+def training_cost(length: int) -> float:
+    """Cost of one sequence; attention makes it grow faster than the length."""
+    return SEQUENCE_COST + length + length * length / ATTENTION_BYTES
+
+
+def best_fit(
+    sizes: Sequence[int], lengths: Sequence[int], cost: Callable[[int], float] = training_cost
+) -> list[tuple[int, list[int]]]:
     """``(length, piece numbers)`` of each sequence; no size is over the largest length."""
     lengths = sorted(lengths)
     sequences: list[list[int]] = []
     used: list[int] = []
     room: dict[int, list[int]] = {}  # open sequences by free bytes
     free = 0  # bit n is set while a sequence with n free bytes is open
-    waiting = sum(sizes)
-    for i in sorted(range(len(sizes)), key=lambda i: (-sizes[i], i)):
+    order = sorted(range(len(sizes)), key=lambda i: (-sizes[i], i))
+    falling = [-sizes[i] for i in order]
+
+    def price(length: int, at: int) -> float:
+        """Cost per byte of a sequence that takes the piece at ``at`` and then always the longest waiting one that fits."""
+        left = length + falling[at]
+        while left and (at := bisect_left(falling, -left, at + 1)) < len(falling):
+            left += falling[at]
+        return cost(next(c for c in lengths if c >= length - left)) / (length - left)
+
+    for at, i in enumerate(order):
         size = sizes[i]
-        waiting -= size
         fits = free >> size
         if fits:
             left = size + (fits & -fits).bit_length() - 1
@@ -54,7 +72,7 @@ def best_fit(sizes: Sequence[int], lengths: Sequence[int], cost: int = SEQUENCE_
             if not room[left]:
                 free ^= 1 << left
         else:
-            left = min((c for c in lengths if c >= size), key=lambda c: ((c + cost) / (size + min(c - size, waiting) or 1), c))
+            left = min((c for c in lengths if c >= size), key=lambda c: (price(c, at), c))
             n = len(sequences)
             sequences.append([])
             used.append(0)

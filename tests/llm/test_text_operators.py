@@ -1,9 +1,11 @@
 """Packing, contamination, personal data, languages, quality, urls and search on small made-up rows."""
 
 import hashlib
+import itertools
 import os
+import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from lantern.llm import contamination
 from lantern.llm.contamination import contaminated_documents
 from lantern.llm.language import identify_language
 from lantern.llm.nearest import nearest_by_product
-from lantern.llm.packing import pack_texts
+from lantern.llm.packing import best_fit, pack_texts
 from lantern.llm.personal_data import find_personal_data, luhn
 from lantern.llm.quality import score_quality
 from lantern.llm.url_trust import judge_urls
@@ -32,6 +34,47 @@ def test_packing_is_an_exact_round_trip(spark):
     assert pack_texts(docs.where("false")).collect() == []
 
 
+def test_permitted_lengths_compete():
+    # Half of the pieces only fit the largest length; the others are cheaper in short sequences, which they fill.
+    sizes = [7000] * 5 + [1000] * 20 + [1500, 500] * 4
+    packed = best_fit(sizes, (2000, 4000, 8000))
+    assert sorted(i for _, s in packed for i in s) == list(range(len(sizes)))
+    assert all(sum(sizes[i] for i in s) <= c for c, s in packed)
+    assert Counter(c for c, _ in packed) == {8000: 5, 2000: 12}
+    # Without a price on length, few long sequences cost least.
+    assert Counter(c for c, _ in best_fit([1000] * 16, (2000, 4000, 8000), lambda c: c + 64)) == {8000: 2}
+    # A short length that would stay half empty loses to a longer one that fills up.
+    assert [c for c, _ in best_fit([1200] * 3, (2000, 3600))] == [3600]
+    assert best_fit([], (8,)) == []
+
+
+def test_packing_costs_little_more_than_the_least_possible():
+    rng = random.Random(5)
+    lengths = (8, 16, 24)
+
+    def cost(length: int) -> float:
+        return 2 + length + length * length / 64
+
+    def least(sizes: tuple[int, ...]) -> float:
+        """The best of all ways to share out the pieces."""
+        if not sizes:
+            return 0.0
+        first, rest = sizes[0], range(1, len(sizes))
+        return min(
+            cost(next(c for c in lengths if c >= used)) + least(tuple(sizes[i] for i in rest if i not in chosen))
+            for n in range(len(sizes))
+            for chosen in itertools.combinations(rest, n)
+            if (used := first + sum(sizes[i] for i in chosen)) <= lengths[-1]
+        )
+
+    paid = best = 0.0
+    for _ in range(40):
+        sizes = tuple(rng.randint(1, 24) for _ in range(6))
+        paid += sum(cost(c) for c, _ in best_fit(sizes, lengths, cost))
+        best += least(sizes)
+    assert best <= paid <= 1.05 * best, paid / best
+
+
 def test_contamination_finds_planted_items_only(spark):
     item = "Which river flows through the old town of the north and meets the sea? It is the long river Alda."
     filler = "some plain words about the river and the town and the sea of the north " * 30
