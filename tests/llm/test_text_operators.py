@@ -142,6 +142,40 @@ def test_named_secrets_are_reported(spark):
                 assert any(kind == "secret" and int(a) <= at and at + 32 <= int(b) for kind, a, b in spans), some[r.doc_id]
 
 
+def test_rewritten_personal_data_is_learned_from_plain_forms(spark):
+    # Invented people, numbers and addresses. Most texts hold the plain forms, some only forms that no fixed pattern meets.
+    rng = random.Random(3)
+
+    def digits(n: int) -> str:
+        return "".join(rng.choice("123456789") for _ in range(n))
+
+    def number() -> str:
+        return rng.choice([f"in 20{digits(2)}-0{digits(1)}-1{digits(1)}", f"version {digits(1)}.{digits(2)}.{digits(1)}", f"order {digits(8)}", f"about {digits(2)},{digits(3)},{digits(3)} people"])
+
+    def address(at: str, dot: str) -> str:
+        name, host = rng.choice(["ann.gray", "hill", "bo_lee", "k", "maria"]), rng.choice(["mail", "post", "web-", "news"])
+        return f"{name}{digits(rng.randint(1, 3))}{at}{host}{digits(1)}{dot}example{dot}{rng.choice(['com', 'org', 'info'])}"
+
+    plain = [f"Write to {address('@', '.')} or call +49 {digits(3)} {digits(7)}, {number()}, then {number()}." for _ in range(1200)]
+    spelt = [f"Write to {address(*rng.choice([(' [at] ', ' [dot] '), ('[at]', '[dot]'), (' at ', ' dot ')]))} soon, {number()}" for _ in range(60)]
+    clean = [f"They met at noon {number()} and saw {number()} at home. Nothing else" for _ in range(200)]
+    texts = plain + spelt + clean
+    rows = find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()
+    spans = {r.doc_id: [s.split(":") for s in r.spans.split(",") if s] for r in rows}
+    caught = [any(int(a) <= 9 and int(b) >= texts[i].index(" soon") for _, a, b in spans[i]) for i in range(1200, 1260)]
+    assert sum(caught) >= 54
+    assert sum(bool(spans[i]) for i in range(1260, 1460)) <= 4
+
+
+def test_many_addresses_and_a_long_token_in_one_text(spark):
+    # Invented addresses and a made-up key that is longer than what the features read.
+    key = "a1B2" * 500
+    texts = ["x@y.example " * 20_000, f'token = "{key}" end', "7" * 300_000, "a" * 300_000 + "1"]
+    found = {r.doc_id: r for r in find_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")).collect()}
+    assert found[0].n_email == 20_000
+    assert any(int(b) - int(a) >= len(key) for _, a, b in (s.split(":") for s in found[1].spans.split(",") if s))
+
+
 def test_languages_of_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet")).select("doc_id", "text", "lang")
     odd = spark.createDataFrame([(-1, None, "en"), (-2, "", None), (-3, "12 !?", "fr")], "doc_id bigint, text string, lang string")
