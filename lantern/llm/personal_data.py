@@ -5,12 +5,12 @@ fixed pattern and check are always reported, as are secrets of a known form or
 name. Beside them, generators with high recall propose any token that holds a digit
 or an @ sign, any group of digits and any mail address that is spelt out.
 Gradient-boosted trees judge a proposal by its format and its context. They learn
-from a bounded sample: positive examples are the known matches, rewritten into forms
+from all texts: positive examples are the known matches, rewritten into forms
 that the fixed patterns miss (``name [at] host [dot] org``, a phone number without
 its plus sign), and negative ones the proposals that the texts themselves hold. On
 held-out examples each kind gets the lowest threshold that reaches the wanted precision;
 texts may hold disguised data themselves, so proposals that a few shallow trees can't
-tell from the positive examples are left out of the sample first.
+tell from the positive examples are left out first.
 """
 
 from __future__ import annotations
@@ -31,9 +31,9 @@ from pyspark.sql import functions as F
 from lantern.sources.scratch import Scratch
 
 KINDS = ("email", "ip", "card", "phone", "secret", "number", "address")
-# Proposals that the trees learn from, about; a quarter of them sets the thresholds.
-TRAINING_PROPOSALS = 20_000
+# A quarter of all proposals sets the thresholds: the share that must be right, and the steps of probability in which it is counted.
 PRECISION = 0.98
+STEPS = 10_000
 # A proposal that looks so much like the rewritten matches to a few shallow trees is no negative example.
 LOOKALIKE = 0.8
 
@@ -210,34 +210,35 @@ def _report(fixed: pd.Series, further: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"])
 
 
+def _thresholds(tested: DataFrame) -> dict[int, float]:
+    """For each kind the lowest probability from which on held-out proposals reach ``PRECISION``, in steps of 1 / ``STEPS``.
+
+    ``tested`` has ``kind, label, p``. It is counted in Spark, so one row per kind and step is collected.
+    """
+    steps = tested.groupBy("kind", F.floor(F.col("p") * STEPS).alias("step")).agg(F.sum("label").alias("right"), F.count(F.lit(1)).alias("all")).toPandas()
+    thresholds = {}
+    for kind in (4, 5, 6):
+        own = steps[steps["kind"] == kind].sort_values("step", ascending=False)
+        good = own["step"][(own["right"].cumsum() / own["all"].cumsum() >= PRECISION).to_numpy()]
+        thresholds[kind] = max(0.5, float(good.min()) / STEPS) if len(good) else 2.0
+    return thresholds
+
+
 def _learn(found: DataFrame, taught: DataFrame):
-    """Boosted trees and a threshold for each kind; None if the sample lacks examples of either sort."""
-    shown = found.where("not known").select("doc_id", "start", "end", "kind", "features", F.lit(0.0).alias("label")).unionByName(
-        taught.withColumn("label", F.lit(1.0))
-    )
-    n = shown.count()
-    sample = (
-        shown.where(F.pmod(F.xxhash64("doc_id", "start", "end"), F.lit(1 << 20)) < (1 << 20) * TRAINING_PROPOSALS / max(n, 1))
+    """Boosted trees and a threshold for each kind, from all proposals; None if examples of either sort are lacking."""
+    shown = (
+        found.where("not known")
+        .select("doc_id", "start", "end", "kind", "features", F.lit(0.0).alias("label"))
+        .unionByName(taught.withColumn("label", F.lit(1.0)))
         .select("kind", "label", "features", (F.pmod(F.xxhash64("end", "doc_id"), F.lit(4)) == 0).alias("held_out"))
-        .persist()
     )
-    try:
-        if {r.label for r in sample.where("not held_out").select("label").distinct().collect()} != {0.0, 1.0}:
-            return None
-        coarse = GBTClassifier(maxIter=4, maxDepth=2, stepSize=0.5, seed=1).fit(sample.where("not held_out"))
-        seems = vector_to_array("probability")[1]
-        clear = coarse.transform(sample).where((F.col("label") == 1) | (seems < LOOKALIKE)).select(*sample.columns)
-        model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(clear.where("not held_out"))
-        tested = model.transform(clear.where("held_out")).select("kind", "label", vector_to_array("probability")[1].alias("p")).toPandas()
-    finally:
-        sample.unpersist()
-    thresholds = {}
-    for kind in (4, 5, 6):
-        own = tested[tested["kind"] == kind].sort_values("p", ascending=False)
-        right = own["label"].cumsum() / np.arange(1, len(own) + 1)
-        good = own["p"][(right >= PRECISION).to_numpy()]
-        thresholds[kind] = max(0.5, float(good.min())) if len(good) else 2.0
-    return model, thresholds
+    if {r.label for r in shown.where("not held_out").select("label").distinct().collect()} != {0.0, 1.0}:
+        return None
+    coarse = GBTClassifier(maxIter=4, maxDepth=2, stepSize=0.5, seed=1).fit(shown.where("not held_out"))
+    seems = vector_to_array("probability")[1]
+    clear = coarse.transform(shown).where((F.col("label") == 1) | (seems < LOOKALIKE)).select(*shown.columns)
+    model = GBTClassifier(maxIter=12, maxDepth=4, stepSize=0.3, seed=1).fit(clear.where("not held_out"))
+    return model, _thresholds(model.transform(clear.where("held_out")).select("kind", "label", vector_to_array("probability")[1].alias("p")))
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from lantern.llm import contamination
@@ -15,7 +16,7 @@ from lantern.llm.contamination import contaminated_documents
 from lantern.llm.language import identify_language
 from lantern.llm.nearest import nearest_by_product
 from lantern.llm.packing import best_fit, pack_texts
-from lantern.llm.personal_data import find_personal_data, luhn
+from lantern.llm.personal_data import _learn, find_personal_data, luhn
 from lantern.llm.quality import score_quality
 from lantern.llm.url_trust import judge_urls
 
@@ -167,6 +168,21 @@ def test_rewritten_personal_data_is_learned_from_plain_forms(spark):
     assert sum(bool(spans[i]) for i in range(1260, 1460)) <= 4
 
 
+def test_thresholds_count_every_proposal(spark):
+    # Made-up proposals: only few of very many are rewritten matches, and each kind needs them to get a threshold.
+    rows = spark.range(60_000).select(
+        F.col("id").alias("doc_id"), F.lit(0).alias("start"), F.lit(9).alias("end"), (F.col("id") % 3 + 4).cast("int").alias("kind")
+    )
+    features = lambda x: array_to_vector(F.array(F.lit(x), F.col("kind").cast("double")))
+    found = rows.withColumn("known", F.lit(False)).withColumn("features", features(0.0))
+    taught = rows.where("doc_id < 60").withColumn("features", features(1.0))
+    model, thresholds = _learn(found, taught)
+    assert set(thresholds) == {4, 5, 6} and all(0.5 <= t < 1 for t in thresholds.values())
+    learned_from = model.trees[0]._call_java("rootNode").impurityStats().count()
+    held_out = F.pmod(F.xxhash64("end", "doc_id"), F.lit(4)) == 0
+    assert learned_from == found.where(~held_out).count() + taught.where(~held_out).count()
+
+
 def test_many_addresses_and_a_long_token_in_one_text(spark):
     # Invented addresses and a made-up key that is longer than what the features read.
     key = "a1B2" * 500
