@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from lantern.functions.rules import band, classify, contains_any, flag, is_set
 from lantern.operators.joins import broadcast_if_small
+from lantern.operators.parts import in_parts
 from lantern.operators.ranking import dominant, tied_top_rows
 from lantern.session import storage_root
 from lantern.sources.sinks import replace_and_read
@@ -285,7 +286,7 @@ def dominant_plans(claims: DataFrame, plans: DataFrame, since: _dt.date = GUESS_
         "patient_id", "plan_id", "claim_id", plan_table_of(F.col("feed")).alias("plan_table")
     )
     methods = plans.select("plan_id", "plan_table", F.col("payment_method").alias("method"))
-    priced = c.join(broadcast_if_small(methods), ["plan_id", "plan_table"], "left")
+    priced = in_parts(c, "patient_id", "plan_id", "claim_id").join(broadcast_if_small(methods), ["plan_id", "plan_table"], "left")
     return dominant(priced, ["patient_id"], ["plan_id", "method"], "claim_id", "claims")
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lantern.functions.dates import first_day, month_number, utc_date
 from lantern.operators.joins import broadcast_if_small
+from lantern.operators.parts import in_parts
 from lantern.operators.ranking import dominant
 from lantern.plans.funnel import (
     MISSING,
@@ -297,7 +298,7 @@ def plan_switchers(spark: SparkSession, root: str) -> DataFrame:
         )
     )
     methods = t.plans.select("plan_id", "plan_table", F.col("payment_method").alias("method"))
-    priced = c.join(broadcast_if_small(methods), ["plan_id", "plan_table"], "left")
+    priced = in_parts(c, "patient_id", "plan_id", "claim_id").join(broadcast_if_small(methods), ["plan_id", "plan_table"], "left")
     yearly = dominant(priced, ["patient_id", "year"], ["plan_id", "method"], "claim_id", "claims")
     w = Window.partitionBy("patient_id").orderBy("year")
     out = yearly.select(
