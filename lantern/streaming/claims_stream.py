@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lantern.operators.joins import broadcast_if_small
+from lantern.operators.parts import in_parts
 from lantern.plans.funnel import primary_code_sets
 from lantern.session import storage_root
 from lantern.streaming.changelog import append_changes, committed_batches, current_rows, keep_current, write_snapshot
@@ -103,6 +104,26 @@ def claims_ingest(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- monthly volume
 
 
+def monthly_volume(seen: DataFrame) -> DataFrame:
+    """Lines, distinct claims and distinct patients per service month and feed.
+
+    ``seen`` has ``service_month, feed, claim_id, patient_id`` and the number of ``lines`` of each row. Every
+    id becomes a row of its own, so that one shuffle by id serves both distinct counts.
+    """
+    keys = ["service_month", "feed"]
+    each = F.inline(F.array(
+        F.struct(F.lit("claim").alias("kind"), F.col("claim_id").alias("id"), F.col("lines").alias("n")),
+        F.struct(F.lit("patient").alias("kind"), F.col("patient_id").alias("id"), F.lit(0).cast("bigint").alias("n")),
+    ))
+    ids = in_parts(seen.select(*keys, each), "kind", "id").groupBy(*keys, "kind", "id").agg(F.sum("n").alias("n"))
+    # Null ids count as lines only.
+    return ids.groupBy(*keys).agg(
+        F.sum("n").alias("lines"),
+        F.count(F.when(F.col("kind") == "claim", F.col("id"))).alias("claims"),
+        F.count(F.when(F.col("kind") == "patient", F.col("id"))).alias("patients"),
+    )
+
+
 def streaming_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     """Lines, distinct claims and distinct patients per service month and feed, kept current.
 
@@ -117,17 +138,14 @@ def streaming_monthly_counts(spark: SparkSession, root: str) -> DataFrame:
     def add(rows: DataFrame, batch_id: int) -> None:
         session = rows.sparkSession
         dated = rows.where(F.col("service_date").isNotNull()).withColumn("service_month", F.trunc("service_date", "month"))
-        seen = dated.groupBy(*keys, *ids).agg(F.count(F.lit(1)).alias("lines"))
+        seen = in_parts(dated.select(*keys, *ids), *ids).groupBy(*keys, *ids).agg(F.count(F.lit(1)).alias("lines"))
         # Few files per month, but more for a month with very many claims.
         append_changes(seen_path, seen.hint("rebalance", "service_month"), batch_id, ["service_month"])
         parts = committed_batches(session, seen_path, before=batch_id + 1)
         stored = session.read.schema("feed string, claim_id string, patient_id string, lines bigint, _batch bigint, service_month date")
         known = stored.option("basePath", seen_path).parquet(*parts)
         months = [r[0] for r in known.where(F.col("_batch") == batch_id).select("service_month").distinct().collect()]
-        counts = known.where(F.col("service_month").isin(months)).groupBy(*keys).agg(
-            F.sum("lines").alias("lines"), F.countDistinct("claim_id").alias("claims"), F.countDistinct("patient_id").alias("patients")
-        )
-        keep_current(table, keys)(counts, batch_id)
+        keep_current(table, keys)(monthly_volume(known.where(F.col("service_month").isin(months))), batch_id)
         merge = lambda all_rows: all_rows.groupBy(*keys, *ids).agg(F.sum("lines").alias("lines"), F.max("_batch").alias("_batch"))
         write_snapshot(session, seen_path, batch_id, merge, ["service_month"])
 
