@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from lantern.llm.words import mix, shingle_hashes, small_batches, text_bytes, word_hashes
 from lantern.operators.components import component_stars, star_edges
-from lantern.operators.joins import broadcast_if_small
+from lantern.operators.joins import broadcast_if_few
 from lantern.sources.scratch import Scratch
 
 COORDINATES = 24
@@ -179,7 +179,7 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     sums = members.groupBy("component").agg(F.sum("n_shingles").alias("total"))
     blocks = math.ceil((members.agg(F.sum("n_shingles")).first()[0] or 0) / BLOCK_SHINGLES) + 1
     parts = F.ceil(F.col("total") / (BLOCK_SHINGLES // 2)).cast("int")
-    # Written first, so that its real size decides whether the texts must move to meet it.
+    # Written first, so that its row count decides whether the texts must move to meet it.
     dealt = scratch.keep(
         members.join(sums, "component")
         .withColumn("parts", F.when(F.col("total") > BLOCK_SHINGLES, parts).otherwise(0))
@@ -194,14 +194,14 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
         "dealt",
     )
     links = (
-        docs.join(broadcast_if_small(dealt), "doc_id")
+        docs.join(broadcast_if_few(dealt), "doc_id")
         .groupBy("hood", "low", "high")
         .applyInPandas(_block_links(shingle_words, percent), "src bigint, dst bigint")
     )
     groups = component_stars(links)
     return (
         sketches.join(classes.select(*same, "first_id"), same, "left")
-        .join(groups.withColumnRenamed("node", "first_id"), "first_id", "left")
+        .join(broadcast_if_few(groups.withColumnRenamed("node", "first_id")), "first_id", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "first_id", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id"))
     )

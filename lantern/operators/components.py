@@ -10,7 +10,9 @@ does the same for its smaller neighbours. Both keep the components, and the
 edge list shrinks to one star per component. Chains fold up as fast as dense
 groups: the number of rounds grows with the logarithm of the node count, so
 there is no cap on rounds. Each round is written to the shared checkpoint
-folder, and the round before it is removed.
+folder, and the round before it is removed. All joins shuffle: edge files are
+small for their number of rows, and broadcasts chosen by file size would pile up
+in the driver round by round.
 """
 
 from __future__ import annotations
@@ -33,7 +35,7 @@ def star_edges(members: DataFrame, node: str, keys: Sequence[str]) -> DataFrame:
         m = m.where(F.col(k).isNotNull())
     hubs = m.groupBy(*keys).agg(F.min("node").alias("hub"))
     return (
-        m.join(hubs, list(keys))
+        m.join(hubs.hint("merge"), list(keys))
         .where(F.col("node") != F.col("hub"))
         .select(F.col("node").alias("src"), F.col("hub").alias("dst"))
         .distinct()
@@ -45,7 +47,7 @@ def _large_step(edges: DataFrame) -> DataFrame:
     both = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
     least = both.groupBy("high").agg(F.min("low").alias("seen"))
     return (
-        both.join(least, "high")
+        both.join(least.hint("merge"), "high")
         .where(F.col("low") > F.col("high"))
         .select(F.col("low").alias("high"), F.least("high", "seen").alias("low"))
         .distinct()
@@ -55,7 +57,7 @@ def _large_step(edges: DataFrame) -> DataFrame:
 def _small_step(edges: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     least = edges.groupBy("high").agg(F.min("low").alias("seen"))
-    moved = edges.join(least, "high").where(F.col("low") != F.col("seen"))
+    moved = edges.join(least.hint("merge"), "high").where(F.col("low") != F.col("seen"))
     return (
         moved.select(F.col("low").alias("high"), F.col("seen").alias("low"))
         .unionByName(least.select("high", F.col("seen").alias("low")))
