@@ -141,8 +141,8 @@ def _matches(index: ItemIndex):
             passage, term = both // size, both % size
             owner = np.repeat(np.arange(len(counts)), strips)
             edges = np.searchsorted(passage, np.arange(begin[-1] + 1))
-            for low in range(0, int(begin[-1]), 4096):
-                high = min(low + 4096, int(begin[-1]))
+            for low in range(0, int(begin[-1]), 512):
+                high = min(low + 512, int(begin[-1]))
                 a, b = edges[low], edges[high]
                 filled = np.flatnonzero(np.diff(edges[low : high + 1]))
                 if a == b:

@@ -127,9 +127,11 @@ def joined(sets: list[np.ndarray], percent: int) -> np.ndarray:
 def _block_links(size: int, percent: int):
     def run(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
-        shingles, first = shingle_hashes(*word_hashes(*text_bytes(pa.array(rows["text"], pa.string()))), size)
-        sets = [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
-        ids = rows["doc_id"].to_numpy()
+        ids, sets = rows["doc_id"].to_numpy(), []
+        # A few texts at a time, so that only the sets of the whole block are held.
+        for at in range(0, len(rows), 100):
+            shingles, first = shingle_hashes(*word_hashes(*text_bytes(pa.array(rows["text"].iloc[at : at + 100], pa.string()))), size)
+            sets += [np.unique(shingles[a:b]) for a, b in zip(first[:-1], first[1:], strict=True)]
         links = pd.DataFrame({"src": ids, "dst": ids[joined(sets, percent)]})
         return links[links["src"] != links["dst"]]
 

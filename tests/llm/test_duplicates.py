@@ -4,6 +4,7 @@ import hashlib
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,6 +13,7 @@ from lantern.llm.line_dedup import drop_repeated_lines, words_apart
 from lantern.llm.near_duplicates import near_duplicate_groups
 from lantern.llm.repeated_strings import find_repeated_strings
 from lantern.llm.suffixes import suffix_array
+from lantern.llm.words import text_bytes
 
 SCHEMA = "doc_id bigint, text string, removed string, n_lines string, component string, block int"
 
@@ -165,3 +167,12 @@ def test_a_copied_document_leaves_no_short_lines(spark):
 def test_empty_tables(docs):
     none = docs.where("false")
     assert near_duplicate_groups(none).collect() == find_repeated_strings(none).collect() == drop_repeated_lines(none).collect() == []
+
+
+def test_texts_of_a_block_are_hashed_a_few_at_a_time(monkeypatch):
+    taken = []
+    monkeypatch.setattr(near_duplicates, "text_bytes", lambda texts: taken.append(len(texts)) or text_bytes(texts))
+    rows = pd.DataFrame({"doc_id": range(1000), "text": [f"one two three four five six {i // 2}" for i in range(1000)]})
+    links = near_duplicates._block_links(7, 80)(rows)
+    assert sum(taken) == 1000 and max(taken) <= 100
+    assert sorted(zip(links["src"], links["dst"], strict=True)) == [(i + 1, i) for i in range(0, 1000, 2)]
