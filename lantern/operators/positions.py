@@ -13,24 +13,23 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lantern.session import ensure_checkpoint_dir
+from lantern.sources.scratch import Scratch
 
 
 def add_row_index(df: DataFrame, order: Sequence[Column], name: str = "pos", partitions: int | None = None) -> DataFrame:
     """Append ``name``: the dense 0-based position of each row under ``order``.
 
     ``order`` must be total (no ties) for the positions to be reproducible.
-    The numbered frame is checkpointed so positions cannot change if a lost
+    The numbered frame is written out so positions cannot change if a lost
     partition is recomputed.
     """
     spark = df.sparkSession
-    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(max(1, n), *order).sortWithinPartitions(*order)
     numbered = ranged.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_mid", F.monotonically_increasing_id()
     )
-    numbered = numbered.checkpoint(eager=True)
+    numbered = Scratch(spark, "positions").keep(numbered, "rows")
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("n"), F.min("_mid").alias("first")).collect()
     offsets, running = [], 0
     for row in sorted(counts, key=lambda r: r["_pid"]):

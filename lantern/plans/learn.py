@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from lantern.functions.text import BLANK, UNKNOWN
 from lantern.operators.joins import broadcast_if_small
-from lantern.operators.similarity import top_k_cosine
+from lantern.operators.similarity import choose_rare_limit, top_k_cosine
 from lantern.plans.catalog import build_catalog, catalog_candidates
 from lantern.plans.recommend import film_tokens
 from lantern.session import ensure_checkpoint_dir, storage_root
+from lantern.sources.scratch import Scratch
 from lantern.sources.sinks import publish_table, read_published
 from lantern.sources.tables import Tables
 
@@ -44,38 +45,71 @@ def weighted_tokens(items: DataFrame, idf: DataFrame) -> DataFrame:
     return inc.join(norms.where(F.col("norm") > 0), "item").select("item", "tok", "idf", "norm")
 
 
-def weighted_cosine(seeds: DataFrame, weights: DataFrame, pairs: DataFrame | None = None) -> DataFrame:
-    """TF-IDF cosine of ``seeds`` with the films in ``pairs``, or with every film that shares a token."""
+def weighted_cosine(seeds: DataFrame, weights: DataFrame) -> DataFrame:
+    """TF-IDF cosine of ``seeds`` with every film that shares a token."""
     a = seeds.select(F.col("item").alias("seed"), "tok", F.col("norm").alias("na"))
     b = weights.select(F.col("item").alias("neighbor"), "tok", "idf", F.col("norm").alias("nb"))
-    if pairs is None:
-        both = b.join(broadcast_if_small(a), "tok").where(F.col("seed") != F.col("neighbor"))
-    else:
-        both = pairs.join(a, "seed").join(b, ["neighbor", "tok"])
+    both = b.join(broadcast_if_small(a), "tok").where(F.col("seed") != F.col("neighbor"))
     dot = F.sum(F.col("idf") * F.col("idf"))
     return both.groupBy("seed", "neighbor").agg((dot / (F.first("na") * F.first("nb"))).alias("score")).where(F.col("score") > 0)
 
 
+def film_vectors(weights: DataFrame) -> DataFrame:
+    """``(item, norm, toks, squares)``: one row per film, with its tokens in order and their squared weights."""
+    terms = F.sort_array(F.collect_list(F.struct("tok", (F.col("idf") * F.col("idf")).alias("square")))).alias("terms")
+    return weights.groupBy("item", "norm").agg(terms).select("item", "norm", F.col("terms.tok").alias("toks"), F.col("terms.square").alias("squares"))
+
+
+def pair_cosine(vectors: DataFrame, pairs: DataFrame) -> DataFrame:
+    """TF-IDF cosine of the films in ``pairs``."""
+    a = vectors.select(F.col("item").alias("seed"), F.col("norm").alias("na"), F.col("toks").alias("ta"), "squares")
+    b = vectors.select(F.col("item").alias("neighbor"), F.col("norm").alias("nb"), F.col("toks").alias("tb"))
+    square = lambda tok: F.element_at("squares", F.array_position("ta", tok).cast("int"))
+    dot = F.aggregate(F.array_intersect("ta", "tb"), F.lit(0.0), lambda total, tok: total + square(tok))
+    return pairs.join(a, "seed").join(b, "neighbor").select("seed", "neighbor", (dot / (F.col("na") * F.col("nb"))).alias("score")).where(F.col("score") > 0)
+
+
+def sharing_rare_tokens(weights: DataFrame) -> DataFrame:
+    """``(seed, neighbor)``: films that share a token so rare that all these pairs stay in proportion to the films."""
+    held = weights.groupBy("tok").agg(F.count(F.lit(1)).alias("df"))
+    rare = weights.join(held.where(F.col("df") <= choose_rare_limit(held)), "tok")
+    pairs = rare.select("tok", F.col("item").alias("seed")).join(rare.select("tok", F.col("item").alias("neighbor")), "tok")
+    return pairs.where(F.col("seed") != F.col("neighbor")).select("seed", "neighbor")
+
+
 def telling_tokens(weights: DataFrame, scored: DataFrame, k: int) -> DataFrame:
-    """``(seed, tok)``: tokens of which a film must share one to be among the seed's ``k`` best.
+    """``(seed, tok, idf, longest)``: through which tokens, and among films of which length, a seed's ``k`` best are found.
 
     ``scored`` holds some neighbours of each seed, so its k-th best score is a
-    floor. A film that shares only the tokens of least weight scores at most the
-    length of that part of the seed's vector over the whole length. Tokens are
-    left out as long as this stays below the floor.
+    floor. If ``tok`` is the heaviest token that a film shares, the film shares
+    at most the seed's tokens up to that weight. Their squares over both
+    vectors' lengths bound the score, so the film's vector is no longer than
+    ``longest``; null means that any length will do.
     """
     by_score = Window.partitionBy("seed").orderBy(F.col("score").desc())
-    floors = scored.withColumn("r", F.row_number().over(by_score)).where(F.col("r") == k).select(F.col("seed").alias("item"), F.col("score").alias("floor"))
+    floors = scored.withColumn("r", F.row_number().over(by_score)).where(F.col("r") == k).select(F.col("seed").alias("item"), (F.col("score") - 1e-9).alias("floor"))
     lightest_first = Window.partitionBy("item").orderBy("idf", "tok").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    reach = F.sqrt(F.sum(F.col("idf") * F.col("idf")).over(lightest_first)) / F.col("norm")
+    shared = F.sum(F.col("idf") * F.col("idf")).over(lightest_first)
     return (
-        weights.withColumn("reach", reach)
+        weights.withColumn("shared", shared)
         .join(floors, "item", "left")
-        .where(F.col("reach") >= F.coalesce("floor", F.lit(0.0)) - F.lit(1e-9))
-        .select(F.col("item").alias("seed"), "tok")
+        .withColumn("longest", F.when(F.col("floor") > 0, F.col("shared") / (F.col("norm") * F.col("floor"))))
+        .select(F.col("item").alias("seed"), "tok", "idf", "longest")
     )
 
 
+def films_within(telling: DataFrame, weights: DataFrame) -> DataFrame:
+    """``(seed, neighbor)``: films that share a telling token and are short enough for it."""
+    # Films meet by token and whole length, so that those too long for a seed are never read for it.
+    top = weights.agg(F.max("norm")).first()[0] or 0.0
+    # A film is at least as long as each of its tokens.
+    low, high = F.floor(F.col("idf") - 1e-9), F.floor(F.least(F.col("longest"), F.lit(top)))
+    seeds = telling.where(low <= high).withColumn("length", F.explode(F.sequence(low, high)))
+    films = weights.select(F.col("item").alias("neighbor"), "tok", F.floor("norm").alias("length"), "norm")
+    near = F.col("longest").isNull() | (F.col("norm") <= F.col("longest"))
+    return seeds.join(films, ["tok", "length"]).where(near & (F.col("seed") != F.col("neighbor"))).select("seed", "neighbor").distinct()
+
+
 def best_neighbors(scored: DataFrame, k: int) -> DataFrame:
     # Sums of equal terms may differ in the last digits with their order; ties go by title.
     rank = F.row_number().over(Window.partitionBy("seed").orderBy(F.round("score", 12).desc(), F.col("neighbor").asc()))
@@ -86,24 +120,25 @@ def best_neighbors(scored: DataFrame, k: int) -> DataFrame:
 
 def _fitted(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """The catalog's films with their tokens, and the weights of these tokens; the IDF table is published as the model."""
-    ensure_checkpoint_dir(spark)
+    scratch = Scratch(spark, "recommend")
     c = build_catalog(spark, root)
-    items = c.select("movie_title", film_tokens(c).alias("tokens")).checkpoint()
+    items = scratch.keep(c.select("movie_title", film_tokens(c).alias("tokens")), "films")
     model_dir = f"{storage_root(spark, root)}/recommender_idf"
     publish_table(fit_idf(items), model_dir)
-    return items, weighted_tokens(items, read_published(spark, model_dir)).checkpoint()
+    return items, scratch.keep(weighted_tokens(items, read_published(spark, model_dir)), "weights")
 
 
 def rank_all(items: DataFrame, weights: DataFrame, k: int = RECOMMENDATIONS) -> DataFrame:
     """The ``k`` films of highest TF-IDF cosine for each film, exactly.
 
-    The best neighbours by plain token overlap give each film a floor, and
-    only films that share one of its telling tokens are scored after that.
+    The best neighbours by plain token overlap and the films that share a rare
+    token give each film a floor. Only films that can reach it through a shared
+    token are scored after that.
     """
-    near = top_k_cosine(items, "movie_title", "tokens", k).select("seed", "neighbor")
-    telling = telling_tokens(weights, weighted_cosine(weights, weights, near), k)
-    pairs = telling.join(weights.select(F.col("item").alias("neighbor"), "tok"), "tok").where(F.col("seed") != F.col("neighbor"))
-    return best_neighbors(weighted_cosine(weights, weights, pairs.select("seed", "neighbor").distinct()), k)
+    vectors = Scratch(items.sparkSession, "recommend").keep(film_vectors(weights), "vectors")
+    near = top_k_cosine(items, "movie_title", "tokens", k).select("seed", "neighbor").unionByName(sharing_rare_tokens(weights)).distinct()
+    telling = telling_tokens(weights, pair_cosine(vectors, near), k)
+    return best_neighbors(pair_cosine(vectors, films_within(telling, weights)), k)
 
 
 def film_recommender(spark: SparkSession, root: str) -> DataFrame:

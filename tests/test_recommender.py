@@ -6,7 +6,9 @@ from collections import Counter, defaultdict
 
 from lantern.operators.similarity import top_k_cosine
 from lantern.plans.catalog import build_catalog
-from lantern.plans.learn import film_recommender, recommend_for
+from lantern.plans.learn import (
+    film_recommender, film_vectors, films_within, fit_idf, pair_cosine, rank_all, recommend_for, sharing_rare_tokens, telling_tokens, weighted_tokens,
+)
 from lantern.plans.recommend import film_tokens
 
 
@@ -46,3 +48,13 @@ def test_items_with_many_common_tokens(spark):
     items = spark.createDataFrame([(f, sorted(toks)) for f, toks in films.items()], "name string, toks array<string>")
     found = ranked(top_k_cosine(items, "name", "toks", 4, rare_limit=2).collect())
     assert found == exhaustive(films, defaultdict(lambda: 1.0), 4)
+
+
+def test_films_that_share_only_a_genre_are_not_compared_with_each_other(spark):
+    films = {f"f{i:03}": {"g:drama", f"a:{i // 5}", f"d:{i // 5}", f"a:own{i}"} for i in range(400)}
+    items = spark.createDataFrame([(f, sorted(toks)) for f, toks in films.items()], "movie_title string, tokens array<string>")
+    weights = weighted_tokens(items, fit_idf(items))
+    near = pair_cosine(film_vectors(weights), sharing_rare_tokens(weights).distinct())
+    assert films_within(telling_tokens(weights, near, 3), weights).count() <= 400 * 4
+    count = Counter(t for toks in films.values() for t in toks)
+    assert ranked(rank_all(items, weights, 3).collect()) == exhaustive(films, {t: math.log(401 / (n + 1)) for t, n in count.items()}, 3)
