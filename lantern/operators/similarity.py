@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from lantern.operators.joins import broadcast_if_small
 from lantern.operators.positions import add_row_index
+from lantern.sources.scratch import Scratch
 
 # Candidate pairs per token occurrence that the rare-token pass may spend, and
 # the lowest frequency still treated as rare.
@@ -217,45 +218,44 @@ def minhash_pairs(
 
     Items agreeing on all ``rows_per_band`` MinHash values of any band become
     candidates; with 20 bands of 3 a pair at Jaccard 0.6 is found with
-    probability about 0.99, one at 0.2 with about 0.15. Items with equal tokens
-    are represented by one of them until the pairs are written out.
+    probability about 0.99, one at 0.2 with about 0.15. Each item brings its tokens
+    and its earlier buckets to the bucket, so candidates are checked where they meet,
+    once each, and what is shuffled grows with the items and not with their pairs.
+    Items with equal tokens are represented by one of them until the pairs are written out.
     """
     base = items.select(F.col(name).alias("item"), F.array_sort(F.array_distinct(F.col(tokens))).alias("toks")).where(
         F.size("toks") > 0
     )
-    sets = base.groupBy("toks").agg(F.min("item").alias("first"))
-    members = base.join(sets, "toks").select("item", "first")
-    sig = sets.select("first", minhash_signature(F.col("toks"), bands * rows_per_band).alias("sig"))
-    banded = sig.select(
-        "first",
-        F.posexplode(
-            F.array(
-                *[
-                    F.xxhash64(*[F.col("sig")[b * rows_per_band + r] for r in range(rows_per_band)])
-                    for b in range(bands)
-                ]
-            )
-        ).alias("band", "bucket"),
+    sets = base.groupBy("toks").agg(F.min("item").alias("first"), (F.count(F.lit(1)) == 1).alias("alone"))
+    sig = sets.withColumn("sig", minhash_signature(F.col("toks"), bands * rows_per_band))
+    buckets = F.array(
+        *[
+            F.xxhash64(*[F.col("sig")[b * rows_per_band + r] for r in range(rows_per_band)])
+            for b in range(bands)
+        ]
     )
-    cand = (
-        banded.alias("x")
-        .join(banded.alias("y"), ["band", "bucket"])
-        .where(F.col("x.first") < F.col("y.first"))
-        .select(F.col("x.first").alias("fa"), F.col("y.first").alias("fb"))
-        .distinct()
+    sets = Scratch(items.sparkSession, "minhash").keep(sig.select("first", "alone", "toks", buckets.alias("buckets")), "sets")
+    banded = sets.select("first", "alone", "toks", "buckets", F.posexplode("buckets").alias("band", "bucket")).withColumn(
+        "buckets", F.slice("buckets", F.lit(1), F.col("band"))
     )
-    ta = sets.select(F.col("first").alias("fa"), F.col("toks").alias("ta"))
-    tb = sets.select(F.col("first").alias("fb"), F.col("toks").alias("tb"))
-    alike = (
-        cand.join(ta, "fa")
-        .join(tb, "fb")
-        .select("fa", "fb", (F.size(F.array_intersect("ta", "tb")) / F.size(F.array_union("ta", "tb"))).alias("jaccard"))
-        .where(F.col("jaccard") >= min_jaccard)
+
+    def alike(x: DataFrame, y: DataFrame, which: Column) -> DataFrame:
+        met_before = F.arrays_overlap(F.zip_with("x.buckets", "y.buckets", lambda p, q: p == q), F.array(F.lit(True)))
+        common, either = F.size(F.array_intersect("x.toks", "y.toks")), F.size("x.toks") + F.size("y.toks")
+        # Exploded rows take far more memory than their files, so they are not broadcast.
+        met = x.alias("x").join(y.alias("y").hint("merge"), ["band", "bucket"]).where(which & (F.col("x.first") < F.col("y.first")) & ~met_before)
+        pairs = met.select(F.col("x.first").alias("fa"), F.col("y.first").alias("fb"), (common / (either - common)).alias("jaccard"))
+        return pairs.where(F.col("jaccard") >= min_jaccard)
+
+    alone = banded.where("alone")
+    single = alike(alone, alone, F.lit(True)).select(F.col("fa").alias("a"), F.col("fb").alias("b"), "jaccard")
+    # Only sets that several items have are written out item by item.
+    several = alike(banded, banded, ~(F.col("x.alone") & F.col("y.alone"))).unionByName(
+        sets.where("not alone").select(F.col("first").alias("fa"), F.col("first").alias("fb"), F.lit(1.0).alias("jaccard"))
     )
-    equal = sets.select(F.col("first").alias("fa"), F.col("first").alias("fb"), F.lit(1.0).alias("jaccard"))
-    return (
-        alike.unionByName(equal)
-        .join(members.select(F.col("first").alias("fa"), F.col("item").alias("x")), "fa")
+    members = base.join(sets.select("toks", "first"), "toks").select("item", "first")
+    return single.unionByName(
+        several.join(members.select(F.col("first").alias("fa"), F.col("item").alias("x")), "fa")
         .join(members.select(F.col("first").alias("fb"), F.col("item").alias("y")), "fb")
         .where((F.col("fa") != F.col("fb")) | (F.col("x") < F.col("y")))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"), "jaccard")

@@ -88,3 +88,12 @@ def test_items_with_equal_tokens_are_all_paired(spark):
     equal = {(f"x{i}", f"x{j}"): 1.0 for i in range(6) for j in range(i + 1, 6)}
     assert {(r.a, r.b): r.jaccard for r in found} == equal | {("e", f"x{i}"): 0.8 for i in range(6)}
     assert len(found) == 21
+
+
+def test_similar_pairs_are_checked_where_they_meet(spark):
+    rows = [(f"f{i:02}", ["a", "b", "c", f"t{i // 2}"]) for i in range(20)]
+    found = minhash_pairs(spark.createDataFrame(rows, "name string, toks array<string>"), "name", "toks", 0.4, bands=60, rows_per_band=1)
+    # Every pair once, copies included, and no table of candidate pairs is shuffled to make them distinct.
+    assert {(r.a, r.b): r.jaccard for r in found.collect()} == {(a, b): 1.0 if s == t else 0.6 for a, s in rows for b, t in rows if a < b}
+    assert found.count() == 190
+    assert "keys=[fa" not in found._jdf.queryExecution().executedPlan().toString()
