@@ -286,7 +286,8 @@ def dominant_plans(claims: DataFrame, plans: DataFrame, since: _dt.date = GUESS_
         "patient_id", "plan_id", "claim_id", plan_table_of(F.col("feed")).alias("plan_table")
     )
     methods = plans.select("plan_id", "plan_table", F.col("payment_method").alias("method"))
-    priced = in_parts(c, "patient_id", "plan_id", "claim_id").join(broadcast_if_small(methods), ["plan_id", "plan_table"], "left")
+    # All claims of a patient lie together, so counting, ranking and joining by patient work on parts of bounded size.
+    priced = in_parts(c, "patient_id").join(broadcast_if_small(methods), ["plan_id", "plan_table"], "left")
     return dominant(priced, ["patient_id"], ["plan_id", "method"], "claim_id", "claims")
 
 

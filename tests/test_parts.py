@@ -29,3 +29,9 @@ def test_plans_are_counted_in_parts_not_in_file_splits(spark, claims, monkeypatc
     found = dominant_plans(claims, plans)
     assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
     assert found.count() == 5000
+
+
+def test_counting_plans_moves_claims_once(spark, claims, tmp_path):
+    spark.createDataFrame([("A", "obesity", "CASH")], "plan_id string, plan_table string, payment_method string").write.parquet(f"{tmp_path}/plans")
+    plan = dominant_plans(claims, spark.read.parquet(f"{tmp_path}/plans"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
