@@ -16,6 +16,14 @@ MOST_PARTS = 20_000
 UNKNOWN_BYTES = 1 << 60
 
 
+def part_count(df: DataFrame) -> int:
+    """Into how many partitions :func:`in_parts` deals ``df``."""
+    size = estimated_bytes(df)
+    if size >= UNKNOWN_BYTES:
+        return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(size / PART_BYTES)), MOST_PARTS)
+
+
 def in_parts(df: DataFrame, *keys: str) -> DataFrame:
     """The same rows, dealt by ``keys`` into as many partitions as their estimated size asks for.
 
@@ -23,8 +31,4 @@ def in_parts(df: DataFrame, *keys: str) -> DataFrame:
     group of its own, that only holds the whole split in memory. After this step, an aggregation by ``keys``
     and any further columns needs no other shuffle, and the memory of its tasks doesn't grow with the table.
     """
-    size = estimated_bytes(df)
-    if size >= UNKNOWN_BYTES:
-        return df.repartition(*keys)
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(size / PART_BYTES))
-    return df.repartition(min(parts, MOST_PARTS), *keys)
+    return df.repartition(*keys) if estimated_bytes(df) >= UNKNOWN_BYTES else df.repartition(part_count(df), *keys)

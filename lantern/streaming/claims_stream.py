@@ -12,12 +12,14 @@ on local disk instead of the executor heap.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lantern.operators.joins import broadcast_if_small
-from lantern.operators.parts import in_parts
+from lantern.operators.parts import in_parts, part_count
 from lantern.plans.funnel import primary_code_sets
 from lantern.session import storage_root
 from lantern.streaming.changelog import append_changes, committed_batches, current_rows, keep_current, write_snapshot
@@ -53,6 +55,10 @@ def _run(writer, checkpoint: str) -> None:
 CLEAN_SCHEMA = T.StructType(list(SCHEMAS["claims"].fields) + [T.StructField("service_month", T.DateType())])
 
 
+# Months that are taken to share the partitions of a batch; with fewer, a partition holds more of each.
+SHARED_MONTHS = 12
+
+
 def unusable_reason():
     """Why a claim row cannot be used, or null when it can."""
     pid = F.col("patient_id")
@@ -64,6 +70,21 @@ def unusable_reason():
     )
 
 
+def new_claims(fresh: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The distinct rows of ``fresh`` that ``known`` lacks, compared over every column.
+
+    Each month is dealt into shares of bounded size by claim. Repeats meet within a share, whose rows fit
+    in memory, and a month gets one file per share.
+    """
+    columns = fresh.columns
+    rows = fresh.withColumn("old", F.lit(False))
+    if known is not None:
+        rows = rows.unionByName(known.select(*columns).withColumn("old", F.lit(True)))
+    shares = math.ceil(part_count(rows) / SHARED_MONTHS)
+    dealt = in_parts(rows.withColumn("share", F.pmod(F.xxhash64("claim_id"), F.lit(shares))), "service_month", "share")
+    return dealt.groupBy(*columns, "share").agg(F.max("old").alias("old")).where(~F.col("old")).select(*columns)
+
+
 def ingest_claims(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
     """Stream claim files into a clean table (by service month) and a quarantine table, in one pass.
 
@@ -82,7 +103,7 @@ def ingest_claims(spark: SparkSession, root: str, out: str) -> tuple[str, str]:
             months = [r[0] for r in fresh.select("service_month").distinct().collect()]
             earlier = committed_batches(rows.sparkSession, clean_path, before=batch_id)
             known = _clean_claims(rows.sparkSession, clean_path, earlier).where(F.col("service_month").isin(months)) if earlier and months else None
-            append_changes(clean_path, fresh.distinct() if known is None else fresh.subtract(known), batch_id, ["service_month"])
+            append_changes(clean_path, new_claims(fresh, known), batch_id, ["service_month"])
         finally:
             rows.unpersist()
 

@@ -1,10 +1,12 @@
 """Aggregations over many distinct ids run in partitions of bounded size."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from lantern.operators import parts
 from lantern.operators.parts import in_parts
 from lantern.plans.funnel import dominant_plans
+from lantern.streaming.claims_stream import new_claims
 
 
 @pytest.fixture
@@ -35,3 +37,13 @@ def test_counting_plans_moves_claims_once(spark, claims, tmp_path):
     spark.createDataFrame([("A", "obesity", "CASH")], "plan_id string, plan_table string, payment_method string").write.parquet(f"{tmp_path}/plans")
     plan = dominant_plans(claims, spark.read.parquet(f"{tmp_path}/plans"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_new_claims_are_compared_in_parts(spark, claims, monkeypatch):
+    monkeypatch.setattr(parts, "PART_BYTES", 1000)
+    dated = claims.withColumn("service_month", F.trunc("service_date", "month"))
+    fresh = dated.unionByName(dated)
+    found = new_claims(fresh, dated.where("patient_id < 'p3'"))
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().executedPlan().toString()
+    assert found.exceptAll(dated.where("patient_id >= 'p3'")).isEmpty() and found.count() == dated.where("patient_id >= 'p3'").count()
+    assert new_claims(fresh, None).count() == 20_000
