@@ -306,8 +306,8 @@ def attribute_plans(
     with_recorded = b.join(recorded, "pkey", "left").join(
         broadcast_if_small(obesity_methods), "recorded_plan", "left"
     )
-    base_patients = base.select("patient_id").distinct()
-    guess = dominant_plans(claims.join(base_patients, "patient_id", "left_semi"), plans).select(
+    # Of all patients: picking those of ``base`` first would sort the claims once more, in partitions that grow with them.
+    guess = dominant_plans(claims, plans).select(
         "patient_id",
         F.col("plan_id").alias("guessed_plan"),
         F.col("method").alias("guessed_method"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lantern.operators import parts
 from lantern.operators.parts import in_parts
-from lantern.plans.funnel import dominant_plans
+from lantern.plans.funnel import attribute_plans, dominant_plans
 from lantern.streaming.claims_stream import new_claims
 
 
@@ -39,6 +39,20 @@ def test_counting_plans_moves_claims_once(spark, claims, tmp_path):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_attribution_moves_claims_once_and_in_parts(spark, claims, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "PART_BYTES", 1000)
+    spark.createDataFrame([("A", "obesity", "CASH")], "plan_id string, plan_table string, payment_method string").write.parquet(f"{tmp_path}/plans")
+    profile = spark.createDataFrame([("p2", None, "B", None)], "patient_id string, frequent_plan_y0 string, frequent_plan_y1 string, frequent_plan_y2 string")
+    base = spark.createDataFrame([("p1",), ("p2",), ("none",)], "patient_id string")
+    found = attribute_plans(base, profile, spark.read.parquet(f"{tmp_path}/plans"), claims)
+    formatted = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    steps = found._jdf.queryExecution().explainString(formatted).split("\n\n")
+    moves = [s for s in steps if ") Exchange\n" in s and "claim_id#" in s]
+    assert len(moves) == 1 and "REPARTITION_BY_NUM" in moves[0]
+    rows = {r.patient_id: (r.guessed_plan, r.final_plan, r.final_method) for r in found.collect()}
+    assert rows == {"p1": ("A", "A", "CASH"), "p2": ("A", "B", "CASH"), "none": (None, None, None)}
+
+
 def test_new_claims_are_compared_in_parts(spark, claims, monkeypatch):
     monkeypatch.setattr(parts, "PART_BYTES", 1000)
     dated = claims.withColumn("service_month", F.trunc("service_date", "month"))
